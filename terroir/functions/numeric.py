@@ -60,3 +60,24 @@ def weighted_mean(x: Column | str, w: Column | str, scale: int = 2) -> Column:
     num = F.sum(as_decimal(x, 28, scale) * w.cast("decimal(20,0)"))
     den = F.sum(w.cast("decimal(20,0)"))
     return F.when(den == 0, F.lit(None)).otherwise(num / den)
+
+
+def cents(c: Column | str) -> Column:
+    """A 2-decimal amount as an exact integer number of cents."""
+    return F.round(col(c) * 100).cast("decimal(38,0)")
+
+
+def rounded_ratio(num: Column, den: Column) -> Column:
+    """``floor(num / den + 0.5)`` computed exactly on integers (``Math.round`` of a rational).
+
+    Works on integral or integer-valued decimal columns of any sign; null
+    when ``den`` is 0 or null.  Doubles would land on either side of an
+    exact ``.5``; integer arithmetic does not.
+    """
+    num = num.cast("decimal(38,0)")
+    den = den.cast("decimal(38,0)")
+    sign = F.when(den < 0, F.lit(-1)).otherwise(F.lit(1)).cast("decimal(38,0)")
+    a = (num * 2 + den) * sign
+    b = den * 2 * sign
+    exact = (a - F.pmod(a, b)) / b
+    return F.when(den == 0, F.lit(None)).otherwise(exact.cast("long"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.labels import lookup
-from terroir.functions.numeric import js_round
+from terroir.functions.numeric import cents, rounded_ratio
 from terroir.functions.text import fr_dec, fr_eur_m2, fr_int
 
 # Tone of each class label: positive, neutral or warning.
@@ -26,7 +26,8 @@ MARKET_WORDING = {
 
 
 def _gap_pct(v: Column, ref: Column) -> Column:
-    return F.when(v.isNull() | ref.isNull() | (ref == 0), F.lit(None)).otherwise(js_round((v - ref) / ref * 100))
+    return F.when(v.isNull() | ref.isNull() | (ref == 0), F.lit(None)).otherwise(
+        rounded_ratio((cents(v) - cents(ref)) * 100, cents(ref)))
 
 
 def _tone(label: Column, tones: dict) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.numeric import js_round, weighted_mean
+from terroir.functions.numeric import cents, rounded_ratio, weighted_mean
 from terroir.operators.market import latest_per_key
 from terroir.operators.ordering import nulls_last, top_k, with_position
 
@@ -159,7 +159,7 @@ def national_gap(enriched: DataFrame, headline: DataFrame) -> DataFrame:
     ref_years = headline.select("affordability_years").scalar()
     v = F.col("prix_m2_median")
     gap = F.when(v.isNull() | ref_price.isNull() | (ref_price == 0), F.lit(None)).otherwise(
-        js_round((v - ref_price) / ref_price * 100)
+        rounded_ratio((cents(v) - cents(ref_price)) * 100, cents(ref_price))
     )
     return enriched.select(
         "code_commune",
