@@ -56,7 +56,7 @@ def unit_price_band(df: DataFrame, min_surface: float = MIN_SURFACE, min_price:
     return priced.filter(F.col("prix_m2").between(min_price, max_price))
 
 
-def normalize_sales(df: DataFrame) -> DataFrame:
+def normalize_sales(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pad codes, parse ``yyyy-MM-dd`` dates (else null), derive year and month, project the Silver columns."""
     date = F.try_to_date(F.col("date_mutation"), "yyyy-MM-dd")
     return df.select(
@@ -74,18 +74,20 @@ def normalize_sales(df: DataFrame) -> DataFrame:
         "prix_m2",
         "longitude",
         "latitude",
+        *keep,
     )
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver sales: residential filter, single-dwelling sales, price band, normalisation - in that order.
 
     The single-dwelling step runs before the numeric bounds, so a sale with two
     dwellings disappears even when one of them would fail the bounds.  After it
     every ``id_mutation`` has one row, so no further de-duplication (and no
-    extra shuffle) is needed.
+    extra shuffle) is needed.  ``keep`` names extra input columns carried
+    through unchanged (such as the source file key).
     """
     needed = ["id_mutation", "date_mutation", "nature_mutation", "valeur_fonciere", "code_commune",
               "nom_commune", "code_departement", "type_local", "surface_reelle_bati",
               "nombre_pieces_principales", "longitude", "latitude"]
-    return normalize_sales(unit_price_band(single_dwelling_sales(residential_sales(raw.select(*needed)))))
+    return normalize_sales(unit_price_band(single_dwelling_sales(residential_sales(raw.select(*needed, *keep)))), keep)

@@ -378,3 +378,4 @@ def quality_checks(spark: SparkSession, source_dir: str, rules: list[quality.Rul
 def sales_silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned sales table (one priced residential dwelling per sale), as written."""
     return layers.sales_silver(_ws(spark, source_dir))
+

@@ -9,22 +9,28 @@ from pyspark.sql import types as T
 from terroir.sources.schemas import SALES_RAW_COLUMNS
 
 
-def sales_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def sales_csv_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Gzip or plain CSV sale files with a header, every column read as text.
 
-    ``path`` may name one department file or a ``departement=*`` glob; the
-    ``year=``/``departement=`` folders become text partition columns.  A quote
-    doubles as its own escape, as in the published files.
+    ``path`` may name one department file, a folder or a glob.  ``year`` and
+    ``departement`` are taken as text from the ``year=``/``departement=``
+    folders of each file's path (never type-inferred, so ``01`` and ``2A``
+    survive).  A quote doubles as its own escape, as in the published files.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in SALES_RAW_COLUMNS
                            if c not in ("year", "departement")])
-    return (
+    df = (
         spark.read.options(header=True, encoding="UTF-8", sep=",", quote='"', escape='"',
-                           multiLine=False, enforceSchema=False)
-        .option("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+                           multiLine=False, enforceSchema=False, recursiveFileLookup=True)
         .schema(schema)
         .csv(path)
     )
+    file_path = F.col("_metadata.file_path")
+    return df.select(
+        *schema.fieldNames(),
+        F.nullif(F.regexp_extract(file_path, r"year=([^/]+)", 1), F.lit("")).alias("year"),
+        F.nullif(F.regexp_extract(file_path, r"departement=([^/]+)", 1), F.lit("")).alias("departement"),
+    )
 
 
 def cube_json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -38,7 +44,7 @@ def records_json_scan(spark: SparkSession, path: str, record_schema: T.StructTyp
     return spark.read.schema(envelope).option("multiLine", True).json(path).select(F.inline("records"))
 
 
-def file_manifest(spark: SparkSession, path: str, dataset: str, ingested_at) -> DataFrame:
+def file_manifest(spark: SparkSession, path: str | list[str], dataset: str, ingested_at) -> DataFrame:
     """Provenance of landed files: location, bytes and SHA-256 per file, from a ``binaryFile`` scan.
 
     ``year`` and ``departement`` come from the ``year=``/``departement=`` folders
