@@ -109,3 +109,59 @@ def gold_quality_gates(spark: SparkSession, source_dir: str, min_rows: int | Non
                               "observed", "threshold", "status")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def sales_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Land the raw sale files not yet landed, let the streaming refresh consume them, return the table.
+
+    The stream's checkpoint and the cleaned table live in the warehouse, so a
+    second call (or a restart after a stop) only processes new arrivals.
+    """
+    from terroir.streaming.sales_stream import read_cleaned_sales, start_sales_stream
+
+    wh = Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir))
+    src = SourceTables(spark, source_dir)
+    raw = src.read("property_mutations")
+    years = sorted(int(r["year"]) for r in raw.select("year").distinct().collect() if r["year"] is not None)
+    refresh.land_pending_sales(wh, src, years, None)
+    query = start_sales_stream(spark, wh.path("bronze", "dvf"), wh.path("streamed", "dvf"),
+                               wh.path("_streams", "dvf"))
+    query.awaitTermination()
+    return read_cleaned_sales(spark, wh.path("streamed", "dvf"))
+
+
+def city_feed_export(spark: SparkSession, source_dir: str, sort: str = "prix_m2_median", order: str = "desc",
+                     warehouse_root: str | None = None) -> DataFrame:
+    """Write the enriched commune table as JSON lines (nulls kept) and return the numbered objects."""
+    from terroir.operators.exports import city_feed
+
+    feed = city_feed(layers.enriched_cities(Workspace.of(spark, source_dir)), sort, order)
+    wh = Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir))
+    staged = wh.stage(feed, "city_feed_export")
+    staged.orderBy("position").select("json").write.mode("overwrite").text(wh.path("exports", "city_feed"))
+    return staged
+
+
+def district_comparison(spark: SparkSession, source_dir: str, departement: str = "75", query: str | None = None,
+                        sort: str = "prix_m2_median", order: str = "desc") -> DataFrame:
+    from terroir.operators import exports
+
+    return exports.district_comparison(layers.district_metrics(Workspace.of(spark, source_dir)), departement, query,
+                                       sort, order)
+
+
+def comparison_csv_export(spark: SparkSession, source_dir: str, departement: str = "75", query: str | None = None,
+                          sort: str = "prix_m2_median", order: str = "desc",
+                          warehouse_root: str | None = None) -> DataFrame:
+    """Write the comparison table as one semicolon CSV file with a byte order mark; return its lines."""
+    from terroir.operators import exports
+
+    table = exports.district_comparison(layers.district_metrics(Workspace.of(spark, source_dir)), departement,
+                                        query, sort, order)
+    lines = exports.comparison_csv_lines(table)
+    wh = Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir))
+    staged = wh.stage(lines, "comparison_csv_lines")
+    text = staged.orderBy("line_no").select(
+        F.when(F.col("line_no") == 0, F.concat(F.lit("\ufeff"), F.col("line"))).otherwise(F.col("line")).alias("value"))
+    text.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(wh.path("exports", "district_comparison_csv"))
+    return staged
