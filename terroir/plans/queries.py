@@ -379,3 +379,11 @@ def sales_silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned sales table (one priced residential dwelling per sale), as written."""
     return layers.sales_silver(_ws(spark, source_dir))
 
+
+
+def profile_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every stored buyer profile: its twelve best passing communes and how many pass."""
+    from terroir.operators.profiles import profile_recommendations as recommend
+
+    ws = _ws(spark, source_dir)
+    return recommend(layers.enriched_cities(ws), ws.sources.read("buyer_profiles"))

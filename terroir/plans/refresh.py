@@ -76,42 +76,51 @@ def land_pending_sales(wh: Warehouse, src: SourceTables, years: list[int], depar
 SALES_PARTITIONS = ["year", "code_departement", "source_year", "source_departement"]
 
 
-def build_sales_silver(wh: Warehouse, year: int, departements: list[str] | None = None) -> int:
-    """Clean the landed sale files of ``year`` and write them; returns the rows written.
+def build_sales_silver(wh: Warehouse, year: int | list[int], departements: list[str] | None = None) -> int:
+    """Clean the landed sale files of ``year`` (or of several years) and write them; returns the rows written.
 
     The table is partitioned by sale year and department, then by the source
     file key.  A late row (in the next year's file) lands in the previous
     sale year's partition under its own file key, so cleaning a file again
     replaces exactly the rows that came from it and nothing else.
     """
-    landed = wh.read_landed_sales([year], departements).withColumnRenamed("year", "source_year") \
+    years = year if isinstance(year, list) else [year]
+    landed = wh.read_landed_sales(years, departements).withColumnRenamed("year", "source_year") \
         .withColumnRenamed("departement", "source_departement")
     cleaned = sales.clean_sales(landed, ("source_year", "source_departement"))
-    staged = wh.stage(cleaned, f"dvf_file_year_{year}")
+    staged = wh.stage(cleaned, "dvf_files_" + "_".join(str(y) for y in years))
     wh.write_silver(staged.hint("rebalance", *SALES_PARTITIONS), "dvf", SALES_PARTITIONS)
     return staged.count()
 
 
-def build_cube_silvers(wh: Warehouse, src: SourceTables, year: int) -> dict[str, int]:
-    """Clean the census, income, age and amenity cubes at their capped vintages; replace those vintages."""
-    census_v = cubes.capped_vintage(year, cubes.CENSUS_LATEST)
-    income_v = cubes.capped_vintage(year, cubes.INCOME_LATEST)
-    amenity_v = cubes.capped_vintage(year, cubes.AMENITY_LATEST)
+def build_cube_silvers(wh: Warehouse, src: SourceTables, year: int | None) -> dict[str, int]:
+    """Clean the census, income, age and amenity cubes at the vintages capped from ``year``.
+
+    Only the vintages written are replaced.  ``year=None`` cleans every
+    vintage found (the first load), still one job per table.
+    """
+    if year is None:
+        census_v = income_v = amenity_v = None
+    else:
+        census_v = cubes.capped_vintage(year, cubes.CENSUS_LATEST)
+        income_v = cubes.capped_vintage(year, cubes.INCOME_LATEST)
+        amenity_v = cubes.capped_vintage(year, cubes.AMENITY_LATEST)
     ref = cubes.commune_referential(src.read("commune_registry") if src.exists("commune_registry") else None,
                                     src.read("census_cubes"))
     out = {
-        "insee": (cubes.census_population(src.read("census_cubes"), ref, census_v), ["year", "code_departement"]),
-        "filosofi": (cubes.income_median(src.read("income_cubes"), income_v), ["year", "code_departement"]),
-        "insee_demographics": (cubes.age_sex_cells(src.read("census_cubes"), census_v), ["year"]),
-        "bpe": (cubes.facility_counts(src.read("amenity_cubes"), amenity_v), ["year"]),
+        "insee": (cubes.census_population(src.read("census_cubes"), ref, census_v), ["year", "code_departement"],
+                  S.CENSUS_SILVER, census_v),
+        "filosofi": (cubes.income_median(src.read("income_cubes"), income_v), ["year", "code_departement"],
+                     S.INCOME_SILVER, income_v),
+        "insee_demographics": (cubes.age_sex_cells(src.read("census_cubes"), census_v), ["year"],
+                               S.AGE_SEX_SILVER, census_v),
+        "bpe": (cubes.facility_counts(src.read("amenity_cubes"), amenity_v), ["year"], S.AMENITY_SILVER, amenity_v),
     }
-    schemas = {"insee": S.CENSUS_SILVER, "filosofi": S.INCOME_SILVER, "insee_demographics": S.AGE_SEX_SILVER,
-               "bpe": S.AMENITY_SILVER}
-    vintage = {"insee": census_v, "filosofi": income_v, "insee_demographics": census_v, "bpe": amenity_v}
     counts = {}
-    for table, (df, parts) in out.items():
+    for table, (df, parts, schema, vintage) in out.items():
         wh.write_silver(df, table, parts)
-        counts[table] = wh.read_silver(table, schemas[table]).filter(F.col("year") == vintage[table]).count()
+        written = wh.read_silver(table, schema)
+        counts[table] = (written if vintage is None else written.filter(F.col("year") == vintage)).count()
     return counts
 
 
@@ -159,13 +168,8 @@ def initial_load(wh: Warehouse, src: SourceTables, ingested_at: dt.datetime | No
     raw = src.read("property_mutations")
     years = sorted(int(r["year"]) for r in raw.select("year").distinct().collect() if r["year"] is not None)
     land_pending_sales(wh, src, years, None, ingested_at=ingested_at)
-    for y in years:
-        build_sales_silver(wh, y)
-    vintages = set()
-    for t in ("census_cubes", "income_cubes", "amenity_cubes"):
-        vintages |= {int(r["year"]) for r in src.read(t).select("year").distinct().collect()}
-    for v in sorted(vintages):
-        build_cube_silvers(wh, src, v)
+    build_sales_silver(wh, years)
+    build_cube_silvers(wh, src, None)
     build_stations_silver(wh, src)
 
 
