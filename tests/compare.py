@@ -47,4 +47,4 @@ def spark_rows(df) -> list[tuple]:
 
 
 def sql_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    return rows(con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall())
+    return rows(con.execute(f"SELECT {', '.join(f'"{c}"' for c in columns)} FROM ({sql})").fetchall())

@@ -41,6 +41,23 @@ CASES = [
     ("quality_run_summaries", "quality_run_summaries"),
     ("pending_partitions", "pending_partitions"),
     ("map_bounds", "map_bounds"),
+    ("latest_quality_report", "latest_quality_report"),
+    ("last_month_delta", "last_month_delta"),
+    ("month_comparison", "month_comparison"),
+    ("history_with_forecast", "history_with_forecast"),
+    ("department_rollup", "department_rollup"),
+    ("top_per_department", "top_per_department"),
+    ("city_listing", "city_listing"),
+    ("listing_page_totals", "listing_page_totals"),
+    ("station_listing", "station_listing"),
+    ("district_listing", "district_listing"),
+    ("price_listing", "price_listing"),
+    ("affordability_classes", "affordability_classes"),
+]
+
+# Queries whose other columns are free text: compared on the listed columns only.
+PARTIAL = [
+    ("map_bands", "map_bands", ["code_commune", "mode", "band"]),
 ]
 
 
@@ -55,3 +72,10 @@ def test_query_matches_reference_sql(spark, source, query, relation):
     path, con = source
     df = getattr(q, query)(spark, path)
     assert spark_rows(df) == sql_rows(con, reference_sql(relation), df.columns)
+
+
+@pytest.mark.parametrize("query,relation,columns", PARTIAL)
+def test_query_columns_match_reference_sql(spark, source, query, relation, columns):
+    path, con = source
+    df = getattr(q, query)(spark, path).select(*columns)
+    assert spark_rows(df) == sql_rows(con, reference_sql(relation), columns)
