@@ -159,8 +159,7 @@ def test_grid_nearest_station_equals_exhaustive_search(spark):
                                "code_uic string, nom_gare string, latitude double, longitude double")
     pts = spark.createDataFrame(points, "code_commune string, clat double, clon double")
     got = {r.code_commune: r.g_uic for r in transport.nearest_station(pts, st).collect()}
-    want = _brute_nearest(points, stations)
-    assert {k: v for k, v in want.items() if v is not None} == got
+    assert got == _brute_nearest(points, stations)
 
 
 def test_nearest_station_tie_goes_to_smaller_code(spark):
