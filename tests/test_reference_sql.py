@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import duck, spark_rows, sql_rows
-from terroir.plans import queries as q
+from terroir.plans import jobs, queries as q
 from terroir.plans.reference import reference_sql
 
 CASES = [
@@ -53,6 +53,15 @@ CASES = [
     ("district_listing", "district_listing"),
     ("price_listing", "price_listing"),
     ("affordability_classes", "affordability_classes"),
+    ("stations_silver", "stations_silver"),
+    ("national_modal_classes", "national_modal_classes"),
+    ("city_name_search", "city_name_search"),
+    ("city_detail", "city_detail"),
+    ("district_detail", "district_detail"),
+    ("profile_long", "profile_long"),
+    ("quality_checks", "sales_quality_checks"),
+    ("sales_quality_gate", "sales_quality_checks"),
+    ("district_comparison", "district_comparison"),
 ]
 
 # Queries whose other columns are free text: compared on the listed columns only.
@@ -70,7 +79,8 @@ def source(request, data_root):
 @pytest.mark.parametrize("query,relation", CASES)
 def test_query_matches_reference_sql(spark, source, query, relation):
     path, con = source
-    df = getattr(q, query)(spark, path)
+    df = getattr(q, query, None) or getattr(jobs, query)
+    df = df(spark, path)
     assert spark_rows(df) == sql_rows(con, reference_sql(relation), df.columns)
 
 
