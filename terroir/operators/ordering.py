@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terroir.session import shared_root
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based place of each row in the total order ``order``.
 
-    The rows are range-partitioned on the order, numbered inside each
-    partition, and shifted by the row count of the partitions before them
-    (a table with one row per partition).  No single task ever holds the
-    whole input, unlike a window without ``partitionBy``.  ``order`` must be
-    a total order (end it with a key) for the positions to be reproducible.
+    The rows are range-partitioned on the order and each row is tagged with
+    its partition; a reliable checkpoint (in the shared checkpoint folder)
+    pins that tagging, so the per-partition row counts and the numbering
+    inside each partition are computed from the same rows.  Each row's place
+    is its number inside its partition plus the rows of all earlier
+    partitions (a table with one row per partition).  No single task ever
+    holds the whole input, unlike a window without ``partitionBy``.
+    ``order`` must be a total order (end it with a key).
     """
-    ranged = df.repartitionByRange(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    )
+    shared_root(df.sparkSession)
+    tagged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -26,7 +29,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_off"),
     )
-    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    out = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
+    out = out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
     return out.drop("_pid", "_local", "_off")
 
 

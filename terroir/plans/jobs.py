@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from terroir.operators import cubes, quality
 from terroir.plans import layers, refresh
 from terroir.plans.warehouse import Warehouse
-from terroir.plans.workspace import CODE_TAG, Workspace, shared_root
+from terroir.plans.workspace import CODE_TAG, Workspace
+from terroir.session import shared_root
 from terroir.sources.tables import SourceTables
 
 
 def default_warehouse(spark: SparkSession, source_dir: str) -> str:
+    """A warehouse per application and source folder, under the shared checkpoint folder.
+
+    Production runs pass their own long-lived ``warehouse_root``.
+    """
     digest = hashlib.sha1(f"{os.path.abspath(source_dir)}|{CODE_TAG}".encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/terroir-warehouse/{digest}"
+    return f"{shared_root(spark)}/terroir-warehouse/{spark.sparkContext.applicationId}/{digest}"
 
 
 def _prepared(spark: SparkSession, source_dir: str, warehouse_root: str | None) -> tuple[Warehouse, SourceTables]:

@@ -1,8 +1,9 @@
 """Materialised Silver and Gold tables of one source folder.
 
-A ``Workspace`` builds each cleaned or aggregated table at most once, writes
-it as Parquet under a shared folder and hands out a fresh scan of the written
-files.  Writing cuts the lineage (a lost executor recomputes from the written
+A ``Workspace`` builds each cleaned or aggregated table at most once per
+application, writes it as Parquet under a shared folder and hands out a
+fresh scan of the written files (two applications never write the same
+folder).  Writing cuts the lineage (a lost executor recomputes from the written
 table, not from the raw inputs) and lets every query reuse the same tables,
 as a data team would with its Silver and Gold layers.
 
@@ -14,12 +15,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terroir.session import shared_root
 from terroir.sources.tables import SourceTables
 
 
@@ -39,16 +40,6 @@ def _code_tag() -> str:
 CODE_TAG = _code_tag()
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private folder only when the session names none."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="terroir-checkpoints-")
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def _marker_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(f"{path}/_SUCCESS").schema
@@ -70,7 +61,8 @@ class Workspace:
         self.source_dir = source_dir.rstrip("/")
         self.sources = SourceTables(spark, self.source_dir)
         digest = hashlib.sha1(f"{os.path.abspath(self.source_dir)}|{CODE_TAG}".encode()).hexdigest()[:16]
-        self.base = f"{(root or shared_root(spark))}/terroir/{digest}"
+        app = spark.sparkContext.applicationId
+        self.base = f"{(root or shared_root(spark))}/terroir/{app}/{digest}"
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
