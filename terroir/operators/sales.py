@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from terroir.functions.codes import pad_code
@@ -91,3 +91,14 @@ def clean_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
               "nom_commune", "code_departement", "type_local", "surface_reelle_bati",
               "nombre_pieces_principales", "longitude", "latitude"]
     return normalize_sales(unit_price_band(single_dwelling_sales(residential_sales(raw.select(*needed, *keep)))), keep)
+
+
+def clean_sales_counted(raw: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, Observation, Observation]:
+    """:func:`clean_sales` with input and output row counts observed while the result is written.
+
+    The counts are filled by the action that consumes the result (no extra
+    scan); read them with ``rows_in.get["rows"]`` after the write.
+    """
+    rows_in, rows_out = Observation("sales_rows_in"), Observation("sales_rows_out")
+    counted = raw.observe(rows_in, F.count(F.lit(1)).alias("rows"))
+    return clean_sales(counted, keep).observe(rows_out, F.count(F.lit(1)).alias("rows")), rows_in, rows_out

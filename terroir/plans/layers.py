@@ -6,17 +6,29 @@ had run for each one); Gold tables are built from Silver only.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from terroir.operators import amenities, cubes, demographics, market, sales, serving, stations, transport
 from terroir.plans.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def sales_silver(ws: Workspace) -> DataFrame:
+    """The cleaned sales table, partitioned by sale year and department; row counts are logged."""
+    observed = []
+
     def build():
-        raw = ws.sources.read("property_mutations")
-        return sales.clean_sales(raw).hint("rebalance", "year", "code_departement")
-    return ws.materialize("silver", "dvf", build, partition_by=["year", "code_departement"])
+        cleaned, rows_in, rows_out = sales.clean_sales_counted(ws.sources.read("property_mutations"))
+        observed.extend([rows_in, rows_out])
+        return cleaned.hint("rebalance", "year", "code_departement")
+
+    out = ws.materialize("silver", "dvf", build, partition_by=["year", "code_departement"])
+    if observed and ws.built("silver", "dvf"):
+        log.info("cleaned sales: %s raw rows in, %s rows out", observed[0].get["rows"], observed[1].get["rows"])
+    return out
 
 
 def referential(ws: Workspace) -> DataFrame:

@@ -10,6 +10,7 @@ published tables stay as they were.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from terroir.sources import schemas as S
 from terroir.sources.tables import SourceTables
 from terroir.plans.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 GOLD_SUITES = {
     "city_metrics": ("gold_city_metrics", quality.city_metrics_rules),
     "commune_profile": ("gold_demographics", quality.demographics_rules),
@@ -87,10 +90,11 @@ def build_sales_silver(wh: Warehouse, year: int | list[int], departements: list[
     years = year if isinstance(year, list) else [year]
     landed = wh.read_landed_sales(years, departements).withColumnRenamed("year", "source_year") \
         .withColumnRenamed("departement", "source_departement")
-    cleaned = sales.clean_sales(landed, ("source_year", "source_departement"))
+    cleaned, rows_in, rows_out = sales.clean_sales_counted(landed, ("source_year", "source_departement"))
     staged = wh.stage(cleaned, "dvf_files_" + "_".join(str(y) for y in years))
+    log.info("cleaned sales of %s: %s raw rows in, %s rows out", years, rows_in.get["rows"], rows_out.get["rows"])
     wh.write_silver(staged.hint("rebalance", *SALES_PARTITIONS), "dvf", SALES_PARTITIONS)
-    return staged.count()
+    return rows_out.get["rows"]
 
 
 def build_cube_silvers(wh: Warehouse, src: SourceTables, year: int | None) -> dict[str, int]:

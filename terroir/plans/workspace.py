@@ -64,6 +64,7 @@ class Workspace:
         app = spark.sparkContext.applicationId
         self.base = f"{(root or shared_root(spark))}/terroir/{app}/{digest}"
         self._tables: dict[str, DataFrame] = {}
+        self._built: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> "Workspace":
@@ -75,6 +76,10 @@ class Workspace:
                 ws = cls._instances[key] = cls(spark, source_dir, root)
             return ws
 
+    def built(self, layer: str, name: str) -> bool:
+        """Whether this workspace wrote the table itself (rather than finding it already written)."""
+        return f"{layer}/{name}" in self._built
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.base}/{layer}/{name}"
 
@@ -84,13 +89,15 @@ class Workspace:
         key = f"{layer}/{name}"
         if key in self._tables:
             return self._tables[key]
-        df = build()
         path = self.path(layer, name)
-        if not _marker_exists(self.spark, path):
+        exists = _marker_exists(self.spark, path)
+        df = build()
+        if not exists:
             writer = df.write.mode("overwrite").format("parquet")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.save(path)
+            self._built.add(key)
         out = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
         self._tables[key] = out
         return out
