@@ -47,7 +47,7 @@ def as_decimal(c: Column | str, precision: int = 20, scale: int = 2) -> Column:
 def exact_mean(c: Column | str, scale: int = 2) -> Column:
     """Mean of fixed-scale doubles, summed as decimals (order independent), as a double."""
     d = as_decimal(c, 28, scale)
-    return (F.sum(d).cast("double") / F.count(d)).cast("double")
+    return F.try_divide(F.sum(d).cast("double"), F.count(d)).cast("double")
 
 
 def weighted_mean(x: Column | str, w: Column | str, scale: int = 2) -> Column:

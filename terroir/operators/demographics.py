@@ -17,7 +17,7 @@ def _total_cells(bands: list[str]) -> Column:
 
 
 def _pct(part: Column) -> Column:
-    return F.round(F.lit(100.0) * F.coalesce(part, F.lit(0)) / F.col("total"), 2)
+    return F.round(F.try_divide(F.lit(100.0) * F.coalesce(part, F.lit(0)), F.col("total")), 2)
 
 
 def demographic_profile(age_sex: DataFrame) -> DataFrame:

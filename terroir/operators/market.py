@@ -35,13 +35,13 @@ def rollup_sales(sales: DataFrame) -> DataFrame:
 def mean_2dp(c: str) -> Column:
     """Mean of a 2-decimal column, summed exactly as decimals, rounded to 2 dp."""
     d = F.col(c).cast("decimal(20,2)")
-    return F.round(F.sum(d) / F.count(d), 2).cast("double")
+    return F.round(F.try_divide(F.sum(d), F.count(d)), 2).cast("double")
 
 
 def mean_coordinate(c: str) -> Column:
     """Mean coordinate to 6 dp, summed as decimals so that the result is order independent."""
     d = F.col(c).cast("decimal(24,10)")
-    return F.round(F.sum(d) / F.count(d), 6).cast("double")
+    return F.round(F.try_divide(F.sum(d), F.count(d)), 6).cast("double")
 
 
 def yearly_market(sales: DataFrame, key: str = "code_commune", approx: bool = False) -> DataFrame:

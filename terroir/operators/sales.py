@@ -24,9 +24,14 @@ def parse_number(c: str) -> Column:
     return F.col(c).try_cast("double")
 
 
+def residential_condition() -> Column:
+    """A sale (exactly 'Vente') of a house or a flat; case and spaces matter."""
+    return (F.col("nature_mutation") == "Vente") & F.col("type_local").isin(RESIDENTIAL_TYPES)
+
+
 def residential_sales(raw: DataFrame) -> DataFrame:
-    """Sales (exactly 'Vente') of a house or a flat; case and spaces matter."""
-    return raw.filter((F.col("nature_mutation") == "Vente") & F.col("type_local").isin(RESIDENTIAL_TYPES))
+    """Rows of residential sales (filtered before any shuffle, so the filter reaches the scan)."""
+    return raw.filter(residential_condition())
 
 
 def single_dwelling_sales(df: DataFrame) -> DataFrame:
@@ -40,9 +45,8 @@ def single_dwelling_sales(df: DataFrame) -> DataFrame:
     return df.withColumn("_rows_in_sale", n).filter(F.col("_rows_in_sale") == 1).drop("_rows_in_sale")
 
 
-def unit_price_band(df: DataFrame, min_surface: float = MIN_SURFACE, min_price: float = MIN_PRICE_M2,
-                    max_price: float = MAX_PRICE_M2) -> DataFrame:
-    """Parse the numbers, price per square metre (2 dp, half away from zero), plausible band only."""
+def parse_numbers(df: DataFrame) -> DataFrame:
+    """Value, surface and position as doubles, rooms as the integer part; ``prix_m2`` at 2 dp (half up)."""
     parsed = (
         df.withColumn("valeur_fonciere", parse_number("valeur_fonciere"))
         .withColumn("surface_reelle_bati", parse_number("surface_reelle_bati"))
@@ -50,10 +54,20 @@ def unit_price_band(df: DataFrame, min_surface: float = MIN_SURFACE, min_price:
         .withColumn("latitude", parse_number("latitude"))
         .withColumn("nombre_pieces_principales", parse_number("nombre_pieces_principales").try_cast("int"))
     )
-    priced = parsed.filter((F.col("surface_reelle_bati") > min_surface) & (F.col("valeur_fonciere") > 0)).withColumn(
-        "prix_m2", F.round(F.col("valeur_fonciere") / F.col("surface_reelle_bati"), 2)
-    )
-    return priced.filter(F.col("prix_m2").between(min_price, max_price))
+    return parsed.withColumn("prix_m2", F.round(F.try_divide(F.col("valeur_fonciere"), F.col("surface_reelle_bati")), 2))
+
+
+def priced_condition(min_surface: float = MIN_SURFACE, min_price: float = MIN_PRICE_M2,
+                     max_price: float = MAX_PRICE_M2) -> Column:
+    """Surface above the minimum, positive value, unit price inside the plausible band."""
+    return ((F.col("surface_reelle_bati") > min_surface) & (F.col("valeur_fonciere") > 0)
+            & F.col("prix_m2").between(min_price, max_price))
+
+
+def unit_price_band(df: DataFrame, min_surface: float = MIN_SURFACE, min_price: float = MIN_PRICE_M2,
+                    max_price: float = MAX_PRICE_M2) -> DataFrame:
+    """Parse the numbers, price per square metre (2 dp, half away from zero), plausible band only."""
+    return parse_numbers(df).filter(priced_condition(min_surface, min_price, max_price))
 
 
 def normalize_sales(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -102,3 +116,26 @@ def clean_sales_counted(raw: DataFrame, keep: tuple[str, ...] = ()) -> tuple[Dat
     rows_in, rows_out = Observation("sales_rows_in"), Observation("sales_rows_out")
     counted = raw.observe(rows_in, F.count(F.lit(1)).alias("rows"))
     return clean_sales(counted, keep).observe(rows_out, F.count(F.lit(1)).alias("rows")), rows_in, rows_out
+
+
+def cleaning_yield(raw: DataFrame) -> DataFrame:
+    """Rows kept at each cleaning step, per source file (year, departement), with the median unit price.
+
+    Raw rows, residential rows, rows of single-dwelling sales, priced rows
+    (the cleaned table), split into houses and flats.  One window over the
+    raw rows and one aggregate; the predicates are those of the cleaning.
+    """
+    res = F.coalesce(residential_condition(), F.lit(False))
+    per_sale = F.sum(res.cast("int")).over(Window.partitionBy("id_mutation"))
+    flagged = parse_numbers(raw.withColumn("_res", res).withColumn("_single", res & (per_sale == 1)))
+    kept = F.col("_single") & F.coalesce(priced_condition(), F.lit(False))
+    flagged = flagged.withColumn("_kept", kept)
+    return flagged.groupBy("year", "departement").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if("_res").alias("residential_rows"),
+        F.count_if("_single").alias("single_dwelling_rows"),
+        F.count_if("_kept").alias("cleaned_rows"),
+        F.count_if(F.col("_kept") & (F.col("type_local") == "Appartement")).alias("flats"),
+        F.count_if(F.col("_kept") & (F.col("type_local") == "Maison")).alias("houses"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY prix_m2) FILTER (WHERE _kept)").alias("prix_m2_median"),
+    )

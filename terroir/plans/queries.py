@@ -387,3 +387,10 @@ def profile_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ws = _ws(spark, source_dir)
     return recommend(layers.enriched_cities(ws), ws.sources.read("buyer_profiles"))
+
+
+def sales_cleaning_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many raw sale rows survive each cleaning step, per source file, with the median unit price."""
+    from terroir.operators.sales import cleaning_yield
+
+    return cleaning_yield(_ws(spark, source_dir).sources.read("property_mutations"))

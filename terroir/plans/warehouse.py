@@ -23,18 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terroir.operators import quality
+from terroir.session import path_exists
 from terroir.sources.bronze import file_manifest, sales_csv_scan
 from terroir.sources.schemas import LANDED_FILES, QUALITY_REPORTS
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return False
-        raise
+    return path_exists(spark, path)
 
 
 @dataclass

@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terroir.session import shared_root
+from terroir.session import path_exists, shared_root
 from terroir.sources.tables import SourceTables
 
 
@@ -41,13 +41,7 @@ CODE_TAG = _code_tag()
 
 
 def _marker_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").load(f"{path}/_SUCCESS").schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return False
-        raise
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 class Workspace:

@@ -21,3 +21,10 @@ def shared_root(spark: SparkSession) -> str:
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names (local, HDFS, object store)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))

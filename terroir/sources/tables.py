@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terroir.session import path_exists
 from terroir.sources.schemas import RAW_TABLES
 
 
@@ -29,13 +30,7 @@ class SourceTables:
         return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.format("parquet").load(self.path(name)).schema
-            return True
-        except Exception as exc:  # PATH_NOT_FOUND is raised as an AnalysisException
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
-            raise
+        return path_exists(self.spark, self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:

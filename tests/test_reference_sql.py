@@ -62,6 +62,7 @@ CASES = [
     ("quality_checks", "sales_quality_checks"),
     ("sales_quality_gate", "sales_quality_checks"),
     ("district_comparison", "district_comparison"),
+    ("sales_cleaning_yield", "sales_cleaning_yield"),
 ]
 
 # Queries whose other columns are free text: compared on the listed columns only.
