@@ -61,3 +61,21 @@ def file_manifest(spark: SparkSession, path: str | list[str], dataset: str, inge
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
         F.lit(None).cast("long").alias("record_count"),
     )
+
+
+def json_document_profile(spark: SparkSession, path: str, sample: int = 5) -> tuple[DataFrame, DataFrame, str]:
+    """Profile raw JSON documents before any cleaning: inferred schema, counts and a small sample.
+
+    Returns a one-row summary (files, files with a non-empty
+    ``observations`` list), the first ``sample`` documents and the inferred
+    schema as text.  Inference reads the documents once; use it on landed
+    raw folders, not on cleaned tables (those have fixed schemas).
+    """
+    docs = spark.read.option("multiLine", True).json(path).withColumn("_file", F.col("_metadata.file_path"))
+    has_obs = "observations" in docs.columns
+    summary = docs.agg(
+        F.count_distinct("_file").alias("n_files"),
+        (F.count_distinct(F.when(F.size("observations") > 0, F.col("_file"))) if has_obs else F.lit(0))
+        .cast("long").alias("n_files_with_observations"),
+    )
+    return summary, docs.drop("_file").limit(sample), docs.drop("_file").schema.simpleString()

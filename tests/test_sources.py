@@ -65,3 +65,17 @@ def test_declared_source_and_jdbc_truncate_reload(spark, small, tmp_path):
     target.publish(first.limit(3), "COMMUNES")
     back = declared_source(spark, SourceSpec(format="jdbc", url=url, table="COMMUNES", properties=props))
     assert back.count() == 3 and back.columns == ["code", "nom"]
+
+
+def test_json_document_profile_counts_files(spark, small, tmp_path):
+    from terroir.sources.bronze import json_document_profile
+
+    table = spark.read.schema(S.AMENITY_CUBE).parquet(f"{small}/amenity_cubes.parquet").limit(4)
+    docs = [json.loads(r) for r in table.toJSON().collect()]
+    for i, d in enumerate(docs):
+        (tmp_path / f"bpe-{i}.json").write_text(json.dumps(d, indent=2))
+    summary, sample, schema = json_document_profile(spark, str(tmp_path), sample=2)
+    row = summary.first()
+    assert row.n_files == len(docs)
+    assert row.n_files_with_observations == sum(1 for d in docs if d.get("observations"))
+    assert sample.count() == 2 and "observations" in schema
