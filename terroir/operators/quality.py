@@ -123,6 +123,19 @@ class QualityGateFailed(RuntimeError):
     """Raised when a critical rule fails; the caller must not publish."""
 
 
+def evaluated(results: DataFrame) -> DataFrame:
+    """Run the rule aggregate once and keep its few result rows (one per rule) as a small local table.
+
+    A stored report, a verdict and a returned result then reuse the same
+    rows instead of scanning the table again.
+    """
+    return results.sparkSession.createDataFrame(results.collect(), results.schema)
+
+
+def critical_failures(results: DataFrame) -> int:
+    return results.filter(~F.col("passed") & (F.col("severity") == "critical")).count()
+
+
 def gate_verdict(results: DataFrame) -> DataFrame:
     """Counts of critical failures and warnings and the overall verdict (one row)."""
     return results.agg(

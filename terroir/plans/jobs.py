@@ -86,7 +86,7 @@ def sales_quality_gate(spark: SparkSession, source_dir: str, min_rows: int = 100
     critical failure (as the refresh jobs do before publishing).
     """
     table = layers.sales_silver(Workspace.of(spark, source_dir))
-    results = quality.evaluate(table, quality.sales_rules(min_rows))
+    results = quality.evaluated(quality.evaluate(table, quality.sales_rules(min_rows)))
     wh = Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir))
     wh.store_report(results, "dvf_silver", checked_at or refresh._now())
     if fail_on_critical:
@@ -108,7 +108,7 @@ def gold_quality_gates(spark: SparkSession, source_dir: str, min_rows: int | Non
     checked_at = checked_at or refresh._now()
     out = None
     for dataset, df, suite in tables:
-        results = quality.evaluate(df, suite() if min_rows is None else suite(min_rows=min_rows))
+        results = quality.evaluated(quality.evaluate(df, suite() if min_rows is None else suite(min_rows=min_rows)))
         wh.store_report(results, dataset, checked_at)
         part = results.select(F.lit(dataset).alias("dataset"), "rule_order", "type", "severity", "passed",
                               "observed", "threshold", "status")

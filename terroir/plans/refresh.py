@@ -49,10 +49,9 @@ def gate_and_publish(wh: Warehouse, built: dict[str, DataFrame], checked_at: dt.
             continue
         dataset, suite = GOLD_SUITES[name]
         rules = suite() if min_rows is None else suite(min_rows=min_rows)
-        results = quality.evaluate(df, rules)
+        results = quality.evaluated(quality.evaluate(df, rules))
         wh.store_report(results, dataset, checked_at)
-        verdict = quality.gate_verdict(results).first()
-        if verdict["critical_failures"] > 0:
+        if quality.critical_failures(results) > 0:
             failures.append(dataset)
     if failures:
         if strict:
@@ -91,9 +90,8 @@ def build_sales_silver(wh: Warehouse, year: int | list[int], departements: list[
     landed = wh.read_landed_sales(years, departements).withColumnRenamed("year", "source_year") \
         .withColumnRenamed("departement", "source_departement")
     cleaned, rows_in, rows_out = sales.clean_sales_counted(landed, ("source_year", "source_departement"))
-    staged = wh.stage(cleaned, "dvf_files_" + "_".join(str(y) for y in years))
+    wh.write_silver(cleaned.hint("rebalance", *SALES_PARTITIONS), "dvf", SALES_PARTITIONS)
     log.info("cleaned sales of %s: %s raw rows in, %s rows out", years, rows_in.get["rows"], rows_out.get["rows"])
-    wh.write_silver(staged.hint("rebalance", *SALES_PARTITIONS), "dvf", SALES_PARTITIONS)
     return rows_out.get["rows"]
 
 
