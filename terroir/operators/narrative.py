@@ -36,10 +36,9 @@ def _tone(label: Column, tones: dict) -> Column:
 
 def narrative_inputs(enriched: DataFrame, change: DataFrame, headline: DataFrame) -> DataFrame:
     """Enriched rows with their trend change (pct, months) and the national price and years."""
-    ref_price = headline.select("prix_m2_median").scalar()
-    ref_years = headline.select("affordability_years").scalar()
+    ref = headline.select(F.struct("prix_m2_median", "affordability_years")).scalar()
     return enriched.join(change, "code_commune", "left").select(
-        "*", ref_price.alias("ref_price"), ref_years.alias("ref_years"),
+        "*", ref.getField("prix_m2_median").alias("ref_price"), ref.getField("affordability_years").alias("ref_years"),
     )
 
 

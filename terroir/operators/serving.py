@@ -100,10 +100,14 @@ def national_headline(enriched: DataFrame) -> DataFrame:
         _wm("pct_25_64", "population", 1).alias("pct_25_64"),
         _wm("pct_65plus", "population", 1).alias("pct_65plus"),
     )
-    modes = modal_classes(enriched)
+    attrs = ["affordability_class", "desserte_class", "niveau_equipement"]
+    # One scalar subquery carrying the three modal labels (the modal aggregate runs once).
+    modes = modal_classes(enriched).agg(
+        F.struct(*[F.max(F.when(F.col("attribute") == a, F.col("label"))).alias(a) for a in attrs])
+    ).scalar()
 
     def mode(attr: str):
-        return modes.filter(F.col("attribute") == attr).select("label").scalar()
+        return modes.getField(attr)
 
     return head.select(
         F.lit("FR").alias("code_commune"),
@@ -152,11 +156,11 @@ def national_by_type(by_type: DataFrame) -> DataFrame:
 def national_gap(enriched: DataFrame, headline: DataFrame) -> DataFrame:
     """Price gap (%, rounded like ``Math.round``) and affordability gap (years) to the national row.
 
-    The national values enter as scalar subqueries: computed once, then used
-    as constants in the projection - no join, no cross product.
+    The national values enter as one scalar subquery: computed once, then
+    used as constants in the projection - no join, no cross product.
     """
-    ref_price = headline.select("prix_m2_median").scalar()
-    ref_years = headline.select("affordability_years").scalar()
+    ref = headline.select(F.struct("prix_m2_median", "affordability_years")).scalar()
+    ref_price, ref_years = ref.getField("prix_m2_median"), ref.getField("affordability_years")
     v = F.col("prix_m2_median")
     gap = F.when(v.isNull() | ref_price.isNull() | (ref_price == 0), F.lit(None)).otherwise(
         rounded_ratio((cents(v) - cents(ref_price)) * 100, cents(ref_price))
