@@ -107,3 +107,21 @@ def test_refresh_publishes_when_gates_pass(spark, small, tmp_path):
     assert wh.has("gold", "city_metrics")
     assert wh.read_gold("city_metrics").count() == counts["city_metrics"]
     assert wh.read_gold("commune_profile").count() == counts["commune_profile"]
+
+
+def test_monthly_refresh_after_a_stop_equals_a_clean_run(spark, small, tmp_path):
+    src = SourceTables(spark, small)
+    clean_root, stopped_root = str(tmp_path / "clean"), str(tmp_path / "stopped")
+    for root in (clean_root, stopped_root):
+        refresh.initial_load(Warehouse(spark, root), src, ingested_at=STAMP)
+    clean = sorted(refresh.monthly_refresh(spark, small, clean_root, 2024, checked_at=STAMP).collect())
+    # the stopped run got as far as cleaning the sales of the year, then stopped
+    stopped = Warehouse(spark, stopped_root)
+    refresh.land_pending_sales(stopped, src, [2024], None, ingested_at=STAMP)
+    refresh.build_sales_silver(stopped, 2024)
+    resumed = sorted(refresh.monthly_refresh(spark, small, stopped_root, 2024, checked_at=STAMP).collect())
+    assert resumed == clean
+    for table, schema in (("dvf", S.SALES_SILVER), ("insee", S.CENSUS_SILVER), ("bpe", S.AMENITY_SILVER)):
+        a = Warehouse(spark, clean_root).read_silver(table, schema)
+        b = stopped.read_silver(table, schema)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -260,3 +260,16 @@ def test_french_number_format(spark):
 
 def test_bronze_key():
     assert bronze_key("dvf", "2A.csv.gz", year=2023, departement="2A") == "dvf/year=2023/departement=2A/2A.csv.gz"
+
+
+def test_rounded_ratio_matches_exact_fractions(spark):
+    from fractions import Fraction
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(-10**12, 10**12), rng.choice([1, 2, 3, 7, 10, 100, 200]) * rng.choice([1, -1]))
+             for _ in range(300)]
+    pairs += [(5, 10), (-5, 10), (15, 10), (-15, 10), (1, 2), (-1, 2)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.x for r in df.select(rounded_ratio(F.col("n"), F.col("d")).alias("x")).collect()]
+    want = [math.floor(Fraction(n, d) + Fraction(1, 2)) for n, d in pairs]
+    assert got == want
