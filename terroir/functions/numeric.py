@@ -50,15 +50,16 @@ def exact_mean(c: Column | str, scale: int = 2) -> Column:
     return F.try_divide(F.sum(d).cast("double"), F.count(d)).cast("double")
 
 
-def weighted_mean(x: Column | str, w: Column | str, scale: int = 2) -> Column:
+def weighted_mean(x: Column | str, w: Column | str, scale: int = 2, skip_null_weights: bool = False) -> Column:
     """sum(x*w over rows having both) / sum(w over rows having w); null when that sum is 0.
 
     Weights of rows whose value is null stay in the denominator, as the
-    national headline has always computed it.  Sums run on decimals.
+    national headline has always computed it (which biases it low); with
+    ``skip_null_weights`` only rows having a value count.  Sums run on decimals.
     """
     x, w = col(x), col(w)
     num = F.sum(as_decimal(x, 28, scale) * w.cast("decimal(20,0)"))
-    den = F.sum(w.cast("decimal(20,0)"))
+    den = F.sum((F.when(x.isNotNull(), w) if skip_null_weights else w).cast("decimal(20,0)"))
     return F.when(den == 0, F.lit(None)).otherwise(num / den)
 
 

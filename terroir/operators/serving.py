@@ -57,8 +57,8 @@ def enriched_cities(city_metrics: DataFrame, transport: DataFrame, equipment: Da
 # ---- national rollups ---------------------------------------------------------------------
 
 
-def _wm(x: str, w: str, scale: int, digits: int = 2):
-    return F.round(weighted_mean(x, w, digits), scale).cast("double")
+def _wm(x: str, w: str, scale: int, digits: int = 2, skip_null_weights: bool = False):
+    return F.round(weighted_mean(x, w, digits, skip_null_weights), scale).cast("double")
 
 
 def modal_classes(enriched: DataFrame) -> DataFrame:
@@ -78,27 +78,32 @@ def modal_classes(enriched: DataFrame) -> DataFrame:
     )
 
 
-def national_headline(enriched: DataFrame) -> DataFrame:
-    """One 'France entière' row: summed counts, weighted means and the modal classes."""
+def national_headline(enriched: DataFrame, skip_null_weights: bool = False) -> DataFrame:
+    """One 'France entière' row: summed counts, weighted means and the modal classes.
+
+    Weighted means keep the weights of null values in the denominator unless
+    ``skip_null_weights`` is set.
+    """
+    snw = skip_null_weights
     head = enriched.agg(
         F.max("year").cast("smallint").alias("year"),
         F.sum("population").cast("long").alias("population"),
-        F.round(weighted_mean("revenu_median", "population", 2), 0).cast("double").alias("revenu_median"),
-        _wm("prix_m2_median", "nb_transactions", 1).alias("prix_m2_median"),
-        _wm("prix_m2_mean", "nb_transactions", 1).alias("prix_m2_mean"),
-        _wm("surface_median", "nb_transactions", 1).alias("surface_median"),
+        F.round(weighted_mean("revenu_median", "population", 2, snw), 0).cast("double").alias("revenu_median"),
+        _wm("prix_m2_median", "nb_transactions", 1, skip_null_weights=snw).alias("prix_m2_median"),
+        _wm("prix_m2_mean", "nb_transactions", 1, skip_null_weights=snw).alias("prix_m2_mean"),
+        _wm("surface_median", "nb_transactions", 1, skip_null_weights=snw).alias("surface_median"),
         F.sum("nb_transactions").cast("long").alias("nb_transactions"),
-        _wm("affordability_years", "population", 1).alias("affordability_years"),
-        _wm("m2_par_an", "population", 1).alias("m2_par_an"),
+        _wm("affordability_years", "population", 1, skip_null_weights=snw).alias("affordability_years"),
+        _wm("m2_par_an", "population", 1, skip_null_weights=snw).alias("m2_par_an"),
         F.sum("nb_gares").cast("long").alias("nb_gares"),
         F.sum("nb_total_equipements").cast("long").alias("nb_total_equipements"),
         F.sum("nb_sante").cast("long").alias("nb_sante"),
         F.sum("nb_commerces").cast("long").alias("nb_commerces"),
         F.sum("nb_enseignement").cast("long").alias("nb_enseignement"),
         F.sum("nb_supermarche").cast("long").alias("nb_supermarche"),
-        _wm("pct_moins25", "population", 1).alias("pct_moins25"),
-        _wm("pct_25_64", "population", 1).alias("pct_25_64"),
-        _wm("pct_65plus", "population", 1).alias("pct_65plus"),
+        _wm("pct_moins25", "population", 1, skip_null_weights=snw).alias("pct_moins25"),
+        _wm("pct_25_64", "population", 1, skip_null_weights=snw).alias("pct_25_64"),
+        _wm("pct_65plus", "population", 1, skip_null_weights=snw).alias("pct_65plus"),
     )
     attrs = ["affordability_class", "desserte_class", "niveau_equipement"]
     # One scalar subquery carrying the three modal labels (the modal aggregate runs once).

@@ -273,3 +273,31 @@ def test_rounded_ratio_matches_exact_fractions(spark):
     got = [r.x for r in df.select(rounded_ratio(F.col("n"), F.col("d")).alias("x")).collect()]
     want = [math.floor(Fraction(n, d) + Fraction(1, 2)) for n, d in pairs]
     assert got == want
+
+
+def test_amenity_options(spark):
+    from terroir.operators.amenities import amenity_pivot
+
+    rows = [("75056", "D", "D265", 2, 2024), ("75101", "D", "D265", 1, 2024), ("75101", "D", "D265", 5, 2023),
+            ("01001", "B", "B207", 1, 2023)]
+    df = spark.createDataFrame(rows, "code_insee string, facility_dom string, facility_type string, nb int, year long")
+    default = {r.code_commune: r.nb_medecin for r in amenity_pivot(df).collect()}
+    assert default == {"75056": 8, "01001": 0}
+    no_parent = {r.code_commune: r.nb_medecin for r in amenity_pivot(df, drop_parent_rows=True).collect()}
+    assert no_parent == {"75056": 6, "01001": 0}
+    latest = {r.code_commune: r.nb_medecin for r in amenity_pivot(df, latest_vintage_only=True).collect()}
+    assert latest == {"75056": 3, "01001": 0}
+
+
+def test_national_mean_with_and_without_null_weights(spark):
+    cols = serving.ENRICHED_COLUMNS
+    base = {c: None for c in cols}
+    rows = [tuple(dict(base, code_commune="75056", prix_m2_median=10000.0, nb_transactions=100)[c] for c in cols),
+            tuple(dict(base, code_commune="69123", prix_m2_median=None, nb_transactions=60)[c] for c in cols)]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(cols, [
+        "string", "smallint", "string", "string", "string", "int", "smallint", "string", "double", "smallint",
+        "double", "double", "string", "double", "double", "double", "bigint", "double", "double", "bigint",
+        "double", "string", "string", "string", "int", "int", "int", "int", "int", "double", "double", "double"]))
+    df = spark.createDataFrame(rows, schema)
+    assert serving.national_headline(df).first().prix_m2_median == 6250.0
+    assert serving.national_headline(df, skip_null_weights=True).first().prix_m2_median == 10000.0
