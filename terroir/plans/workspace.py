@@ -59,6 +59,7 @@ class Workspace:
         self.base = f"{(root or shared_root(spark))}/terroir/{app}/{digest}"
         self._tables: dict[str, DataFrame] = {}
         self._built: set[str] = set()
+        self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> "Workspace":
@@ -81,17 +82,20 @@ class Workspace:
                     partition_by: list[str] | None = None) -> DataFrame:
         """Write ``build()`` once under ``layer/name`` and return a scan of the written table."""
         key = f"{layer}/{name}"
-        if key in self._tables:
-            return self._tables[key]
-        path = self.path(layer, name)
-        exists = _marker_exists(self.spark, path)
-        df = build()
-        if not exists:
-            writer = df.write.mode("overwrite").format("parquet")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.save(path)
-            self._built.add(key)
-        out = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
-        self._tables[key] = out
-        return out
+        with self._lock:
+            lock = self._locks.setdefault(key, threading.Lock())
+        with lock:
+            if key in self._tables:
+                return self._tables[key]
+            path = self.path(layer, name)
+            exists = _marker_exists(self.spark, path)
+            df = build()
+            if not exists:
+                writer = df.write.mode("overwrite").format("parquet")
+                if partition_by:
+                    writer = writer.partitionBy(*partition_by)
+                writer.save(path)
+                self._built.add(key)
+            out = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            self._tables[key] = out
+            return out
