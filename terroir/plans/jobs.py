@@ -170,3 +170,63 @@ def comparison_csv_export(spark: SparkSession, source_dir: str, departement: str
         F.when(F.col("line_no") == 0, F.concat(F.lit("\ufeff"), F.col("line"))).otherwise(F.col("line")).alias("value"))
     text.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(wh.path("exports", "district_comparison_csv"))
     return staged
+
+
+# ---- Silver jobs ---------------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None) -> tuple[Warehouse, SourceTables]:
+    return Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir)), SourceTables(spark, source_dir)
+
+
+def sales_silver_build(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Clean all raw sale rows into the cleaned sales table (partitioned by sale year and department).
+
+    Only the partitions written are replaced, so a rerun is idempotent;
+    input and output row counts are observed during the write and logged.
+    """
+    from terroir.sources.schemas import SALES_SILVER
+
+    wh, src = _warehouse(spark, source_dir, warehouse_root)
+    refresh.write_raw_sales_silver(wh, src.read("property_mutations"))
+    return wh.read_silver("dvf", SALES_SILVER)
+
+
+def _cube_job(spark, source_dir, warehouse_root, table, requested_year):
+    wh, src = _warehouse(spark, source_dir, warehouse_root)
+    refresh.write_cube_silver(wh, src, table, requested_year)
+    _, _, schema, latest = refresh.CUBE_TABLES[table]
+    return wh.read_silver(table, schema).filter(F.col("year") == cubes.capped_vintage(requested_year, latest))
+
+
+def census_population_silver(spark: SparkSession, source_dir: str, requested_year: int = 2022,
+                             warehouse_root: str | None = None) -> DataFrame:
+    """Total population per commune or district for the census vintage read (capped at 2022)."""
+    return _cube_job(spark, source_dir, warehouse_root, "insee", requested_year)
+
+
+def income_silver(spark: SparkSession, source_dir: str, requested_year: int = 2023,
+                  warehouse_root: str | None = None) -> DataFrame:
+    """Median standard of living per commune or district for the income vintage read (capped at 2023)."""
+    return _cube_job(spark, source_dir, warehouse_root, "filosofi", requested_year)
+
+
+def age_sex_silver(spark: SparkSession, source_dir: str, requested_year: int = 2022,
+                   warehouse_root: str | None = None) -> DataFrame:
+    """Population cells per commune, sex and disjoint age band for the census vintage read."""
+    return _cube_job(spark, source_dir, warehouse_root, "insee_demographics", requested_year)
+
+
+def amenity_counts_silver(spark: SparkSession, source_dir: str, requested_year: int = 2024,
+                          warehouse_root: str | None = None) -> DataFrame:
+    """Facility counts per commune or district and leaf type for the amenity vintage read (capped at 2024)."""
+    return _cube_job(spark, source_dir, warehouse_root, "bpe", requested_year)
+
+
+def stations_silver(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """One cleaned row per station primary code with its latest traffic; the table is overwritten whole."""
+    from terroir.sources.schemas import STATIONS_SILVER
+
+    wh, src = _warehouse(spark, source_dir, warehouse_root)
+    refresh.build_stations_silver(wh, src)
+    return wh.read_silver("sncf_gares", STATIONS_SILVER)

@@ -17,15 +17,19 @@ log = logging.getLogger(__name__)
 
 
 def sales_silver(ws: Workspace) -> DataFrame:
-    """The cleaned sales table, partitioned by sale year and department; row counts are logged."""
+    """The cleaned sales table of the workspace (partitioned by sale year); row counts are logged.
+
+    The operational table kept by the jobs is partitioned by sale year and
+    department (see :mod:`terroir.plans.refresh`).
+    """
     observed = []
 
     def build():
         cleaned, rows_in, rows_out = sales.clean_sales_counted(ws.sources.read("property_mutations"))
         observed.extend([rows_in, rows_out])
-        return cleaned.hint("rebalance", "year", "code_departement")
+        return cleaned.hint("rebalance", "year")
 
-    out = ws.materialize("silver", "dvf", build, partition_by=["year", "code_departement"])
+    out = ws.materialize("silver", "dvf", build, partition_by=["year"])
     if observed and ws.built("silver", "dvf"):
         log.info("cleaned sales: %s raw rows in, %s rows out", observed[0].get["rows"], observed[1].get["rows"])
     return out
@@ -42,7 +46,7 @@ def census_silver(ws: Workspace) -> DataFrame:
     return ws.materialize(
         "silver", "insee",
         lambda: cubes.census_population(ws.sources.read("census_cubes"), referential(ws), vintage=None),
-        partition_by=["year", "code_departement"],
+        partition_by=["year"],
     )
 
 
@@ -50,7 +54,7 @@ def income_silver(ws: Workspace) -> DataFrame:
     return ws.materialize(
         "silver", "filosofi",
         lambda: cubes.income_median(ws.sources.read("income_cubes"), vintage=None),
-        partition_by=["year", "code_departement"],
+        partition_by=["year"],
     )
 
 

@@ -28,34 +28,6 @@ def commune_referential(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.referential(_ws(spark, source_dir))
 
 
-def census_population_silver(spark: SparkSession, source_dir: str, requested_year: int = 2022) -> DataFrame:
-    ws = _ws(spark, source_dir)
-    vintage = cubes.capped_vintage(requested_year, cubes.CENSUS_LATEST)
-    return layers.census_silver(ws).filter(F.col("year") == vintage)
-
-
-def income_silver(spark: SparkSession, source_dir: str, requested_year: int = 2023) -> DataFrame:
-    ws = _ws(spark, source_dir)
-    vintage = cubes.capped_vintage(requested_year, cubes.INCOME_LATEST)
-    return layers.income_silver(ws).filter(F.col("year") == vintage)
-
-
-def age_sex_silver(spark: SparkSession, source_dir: str, requested_year: int = 2022) -> DataFrame:
-    ws = _ws(spark, source_dir)
-    vintage = cubes.capped_vintage(requested_year, cubes.CENSUS_LATEST)
-    return layers.age_sex_silver(ws).filter(F.col("year") == vintage)
-
-
-def amenity_counts_silver(spark: SparkSession, source_dir: str, requested_year: int = 2024) -> DataFrame:
-    ws = _ws(spark, source_dir)
-    vintage = cubes.capped_vintage(requested_year, cubes.AMENITY_LATEST)
-    return layers.amenity_silver(ws).filter(F.col("year") == vintage)
-
-
-def stations_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.stations_silver(_ws(spark, source_dir))
-
-
 def cube_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _ws(spark, source_dir).sources
     return cubes.cube_profile(src.read("census_cubes"), src.read("income_cubes"), src.read("amenity_cubes"))
@@ -375,12 +347,6 @@ def quality_checks(spark: SparkSession, source_dir: str, rules: list[quality.Rul
     return results.select("rule_order", "name", "type", "severity", "passed", "observed", "threshold", "status")
 
 
-def sales_silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned sales table (one priced residential dwelling per sale), as written."""
-    return layers.sales_silver(_ws(spark, source_dir))
-
-
-
 def profile_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every stored buyer profile: its twelve best passing communes and how many pass."""
     from terroir.operators.profiles import profile_recommendations as recommend

@@ -95,35 +95,56 @@ def build_sales_silver(wh: Warehouse, year: int | list[int], departements: list[
     return rows_out.get["rows"]
 
 
+CUBE_TABLES = {
+    # table: (cube source, partition columns, schema, latest vintage)
+    "insee": ("census_cubes", ["year", "code_departement"], S.CENSUS_SILVER, cubes.CENSUS_LATEST),
+    "filosofi": ("income_cubes", ["year", "code_departement"], S.INCOME_SILVER, cubes.INCOME_LATEST),
+    "insee_demographics": ("census_cubes", ["year"], S.AGE_SEX_SILVER, cubes.CENSUS_LATEST),
+    "bpe": ("amenity_cubes", ["year"], S.AMENITY_SILVER, cubes.AMENITY_LATEST),
+}
+
+
+def _cube_frame(src: SourceTables, table: str, vintage: int | None) -> DataFrame:
+    docs = src.read(CUBE_TABLES[table][0])
+    if table == "insee":
+        ref = cubes.commune_referential(src.read("commune_registry") if src.exists("commune_registry") else None,
+                                        src.read("census_cubes"))
+        return cubes.census_population(docs, ref, vintage)
+    if table == "filosofi":
+        return cubes.income_median(docs, vintage)
+    if table == "insee_demographics":
+        return cubes.age_sex_cells(docs, vintage)
+    return cubes.facility_counts(docs, vintage)
+
+
+def write_cube_silver(wh: Warehouse, src: SourceTables, table: str, year: int | None) -> int:
+    """Clean one cube at the vintage capped from ``year`` (every vintage when None); replace those vintages.
+
+    Returns the rows written for that vintage (for all vintages when None).
+    """
+    _, parts, schema, latest = CUBE_TABLES[table]
+    vintage = None if year is None else cubes.capped_vintage(year, latest)
+    wh.write_silver(_cube_frame(src, table, vintage), table, parts)
+    written = wh.read_silver(table, schema)
+    return (written if vintage is None else written.filter(F.col("year") == vintage)).count()
+
+
 def build_cube_silvers(wh: Warehouse, src: SourceTables, year: int | None) -> dict[str, int]:
     """Clean the census, income, age and amenity cubes at the vintages capped from ``year``.
 
     Only the vintages written are replaced.  ``year=None`` cleans every
     vintage found (the first load), still one job per table.
     """
-    if year is None:
-        census_v = income_v = amenity_v = None
-    else:
-        census_v = cubes.capped_vintage(year, cubes.CENSUS_LATEST)
-        income_v = cubes.capped_vintage(year, cubes.INCOME_LATEST)
-        amenity_v = cubes.capped_vintage(year, cubes.AMENITY_LATEST)
-    ref = cubes.commune_referential(src.read("commune_registry") if src.exists("commune_registry") else None,
-                                    src.read("census_cubes"))
-    out = {
-        "insee": (cubes.census_population(src.read("census_cubes"), ref, census_v), ["year", "code_departement"],
-                  S.CENSUS_SILVER, census_v),
-        "filosofi": (cubes.income_median(src.read("income_cubes"), income_v), ["year", "code_departement"],
-                     S.INCOME_SILVER, income_v),
-        "insee_demographics": (cubes.age_sex_cells(src.read("census_cubes"), census_v), ["year"],
-                               S.AGE_SEX_SILVER, census_v),
-        "bpe": (cubes.facility_counts(src.read("amenity_cubes"), amenity_v), ["year"], S.AMENITY_SILVER, amenity_v),
-    }
-    counts = {}
-    for table, (df, parts, schema, vintage) in out.items():
-        wh.write_silver(df, table, parts)
-        written = wh.read_silver(table, schema)
-        counts[table] = (written if vintage is None else written.filter(F.col("year") == vintage)).count()
-    return counts
+    return {table: write_cube_silver(wh, src, table, year) for table in CUBE_TABLES}
+
+
+def write_raw_sales_silver(wh: Warehouse, raw: DataFrame) -> int:
+    """Clean raw sale rows (with their source file key) straight into the operational cleaned table."""
+    keyed = raw.withColumnRenamed("year", "source_year").withColumnRenamed("departement", "source_departement")
+    cleaned, rows_in, rows_out = sales.clean_sales_counted(keyed, ("source_year", "source_departement"))
+    wh.write_silver(cleaned.hint("rebalance", *SALES_PARTITIONS), "dvf", SALES_PARTITIONS)
+    log.info("cleaned sales: %s raw rows in, %s rows out", rows_in.get["rows"], rows_out.get["rows"])
+    return rows_out.get["rows"]
 
 
 def build_stations_silver(wh: Warehouse, src: SourceTables) -> int:

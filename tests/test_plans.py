@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from terroir.plans import queries as q
+from terroir.plans import jobs, queries as q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -33,7 +33,7 @@ def sf(data_root):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_python_in_plan(spark, sf, name):
-    plan = plan_text(getattr(q, name)(spark, sf))
+    plan = plan_text((getattr(q, name, None) or getattr(jobs, name))(spark, sf))
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
