@@ -34,7 +34,7 @@ def _prepared(spark: SparkSession, source_dir: str, warehouse_root: str | None)
     """A warehouse whose Silver tables exist (first load done once)."""
     wh = Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir))
     src = SourceTables(spark, source_dir)
-    if not (wh.has("silver", "dvf") and wh.has("silver", "sncf_gares") and wh.has("silver", "bpe")):
+    if not wh.has("_first_load"):
         refresh.initial_load(wh, src)
     return wh, src
 

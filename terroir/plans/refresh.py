@@ -194,6 +194,9 @@ def initial_load(wh: Warehouse, src: SourceTables, ingested_at: dt.datetime | No
     build_sales_silver(wh, years)
     build_cube_silvers(wh, src, None)
     build_stations_silver(wh, src)
+    # Written last: a first load stopped midway is redone whole on the next run.
+    wh.spark.createDataFrame([(ingested_at or _now(),)], "finished_at timestamp").write.mode("overwrite") \
+        .json(wh.path("_first_load"))
 
 
 def monthly_refresh(spark: SparkSession, source_dir: str, warehouse_root: str, year: int = 2024,

@@ -125,3 +125,15 @@ def test_monthly_refresh_after_a_stop_equals_a_clean_run(spark, small, tmp_path)
         a = Warehouse(spark, clean_root).read_silver(table, schema)
         b = stopped.read_silver(table, schema)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_gold_refresh_after_single_vintage_silver_jobs_uses_every_vintage(spark, small, tmp_path):
+    from terroir.plans import jobs, queries
+
+    root = str(tmp_path / "lake")
+    jobs.census_population_silver(spark, small, warehouse_root=root).count()
+    jobs.income_silver(spark, small, warehouse_root=root).count()
+    jobs.housing_gold_refresh(spark, small, warehouse_root=root, checked_at=STAMP).collect()
+    staged = spark.read.parquet(Warehouse(spark, root).path("staging", "city_metrics"))
+    want = queries.city_metrics(spark, small)
+    assert staged.exceptAll(want).count() == 0 and want.exceptAll(staged).count() == 0
