@@ -44,12 +44,6 @@ def as_decimal(c: Column | str, precision: int = 20, scale: int = 2) -> Column:
     return col(c).cast(f"decimal({precision},{scale})")
 
 
-def exact_mean(c: Column | str, scale: int = 2) -> Column:
-    """Mean of fixed-scale doubles, summed as decimals (order independent), as a double."""
-    d = as_decimal(c, 28, scale)
-    return F.try_divide(F.sum(d).cast("double"), F.count(d)).cast("double")
-
-
 def weighted_mean(x: Column | str, w: Column | str, scale: int = 2, skip_null_weights: bool = False) -> Column:
     """sum(x*w over rows having both) / sum(w over rows having w); null when that sum is 0.
 

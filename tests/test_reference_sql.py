@@ -6,7 +6,7 @@ import pytest
 
 from compare import duck, spark_rows, sql_rows
 from terroir.plans import jobs, queries as q
-from terroir.plans.reference import reference_sql
+from terroir.plans.reference import available, reference_sql
 
 CASES = [
     ("sales_silver_build", "cleaned_sales"),
@@ -90,3 +90,9 @@ def test_query_columns_match_reference_sql(spark, source, query, relation, colum
     path, con = source
     df = getattr(q, query)(spark, path).select(*columns)
     assert spark_rows(df) == sql_rows(con, reference_sql(relation), columns)
+
+
+@pytest.mark.parametrize("relation", available())
+def test_every_reference_relation_binds(data_root, relation):
+    con = duck(os.path.join(data_root, "sf0.001"))
+    con.execute(f"EXPLAIN {reference_sql(relation)}")
