@@ -137,3 +137,29 @@ def test_gold_refresh_after_single_vintage_silver_jobs_uses_every_vintage(spark,
     staged = spark.read.parquet(Warehouse(spark, root).path("staging", "city_metrics"))
     want = queries.city_metrics(spark, small)
     assert staged.exceptAll(want).count() == 0 and want.exceptAll(staged).count() == 0
+
+
+def test_monthly_run_reports_the_per_table_row_counts(spark, small, tmp_path):
+    from terroir.operators.sales import clean_sales
+    from terroir.plans import jobs, queries
+
+    counts = dict(jobs.monthly_refresh_run(spark, small, 2024, warehouse_root=str(tmp_path / "lake"),
+                                           checked_at=STAMP).collect())
+    raw = SourceTables(spark, small).read("property_mutations")
+    assert counts["dvf"] == clean_sales(raw.filter(F.col("year") == "2024")).count()
+    per_query = {
+        "insee": jobs.census_population_silver(spark, small, warehouse_root=str(tmp_path / "a")),
+        "filosofi": jobs.income_silver(spark, small, warehouse_root=str(tmp_path / "b")),
+        "insee_demographics": jobs.age_sex_silver(spark, small, warehouse_root=str(tmp_path / "c")),
+        "bpe": jobs.amenity_counts_silver(spark, small, warehouse_root=str(tmp_path / "d")),
+        "sncf_gares": jobs.stations_silver(spark, small, warehouse_root=str(tmp_path / "e")),
+        "city_metrics": queries.city_metrics(spark, small),
+        "arrondissement_metrics": queries.district_metrics(spark, small),
+        "city_price_trend": queries.monthly_price_trend(spark, small),
+        "housing_price_by_type": queries.price_by_type(spark, small),
+        "commune_profile": queries.demographic_profile(spark, small),
+        "gares": queries.station_table(spark, small),
+        "commune_transport": queries.commune_transport(spark, small),
+        "commune_equipements": queries.commune_equipment(spark, small),
+    }
+    assert {k: counts[k] for k in per_query} == {k: df.count() for k, df in per_query.items()}
