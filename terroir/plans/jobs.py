@@ -129,10 +129,10 @@ def sales_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_ro
     raw = src.read("property_mutations")
     years = sorted(int(r["year"]) for r in raw.select("year").distinct().collect() if r["year"] is not None)
     refresh.land_pending_sales(wh, src, years, None)
-    query = start_sales_stream(spark, wh.path("bronze", "dvf"), wh.path("streamed", "dvf"),
-                               wh.path("_streams", "dvf"))
+    # The stream upserts into the same cleaned table as the batch jobs: both replace whole source files.
+    query = start_sales_stream(spark, wh.path("bronze", "dvf"), wh.path("silver", "dvf"), wh.path("_streams", "dvf"))
     query.awaitTermination()
-    return read_cleaned_sales(spark, wh.path("streamed", "dvf"))
+    return read_cleaned_sales(spark, wh.path("silver", "dvf"))
 
 
 def city_feed_export(spark: SparkSession, source_dir: str, sort: str = "prix_m2_median", order: str = "desc",
