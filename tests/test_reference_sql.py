@@ -63,6 +63,11 @@ CASES = [
     ("sales_quality_gate", "sales_quality_checks"),
     ("district_comparison", "district_comparison"),
     ("sales_cleaning_yield", "sales_cleaning_yield"),
+    ("budget_score", "budget_score_column"),
+    ("transport_score", "transport_score_column"),
+    ("services_score", "services_score_column"),
+    ("youth_score", "youth_score_column"),
+    ("criteria_filter", "criteria_filter_column"),
 ]
 
 # Queries whose other columns are free text: compared on the listed columns only.
