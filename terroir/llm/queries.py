@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.llm import near_dedup, packing, pii, toxicity
+from terroir.llm.hilbert_search import nearest
 from terroir.llm.mixing import mix_sources
 from terroir.llm.tables import read
 
@@ -51,3 +52,8 @@ def packed_sequences(spark: SparkSession, source: str, tokenizer: str | None = N
 def tokenizer_json(path: str | None = None) -> str:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return file.read()
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return nearest(read(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)
