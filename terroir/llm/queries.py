@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from terroir.llm import near_dedup, packing, pii, toxicity
 from terroir.llm.hilbert_search import nearest
 from terroir.llm.mixing import mix_sources
+from terroir.llm.repeats import remove_repeats
 from terroir.llm.tables import read
 
 
@@ -57,3 +58,9 @@ def tokenizer_json(path: str | None = None) -> str:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return nearest(read(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur again, with a digest of the rest."""
+    cut = remove_repeats(read(spark, source, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
