@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.llm import near_dedup, packing, pii, toxicity
+from terroir.llm import backoff_lm, near_dedup, packing, pii, toxicity
 from terroir.llm.hilbert_search import nearest
 from terroir.llm.mixing import mix_sources
 from terroir.llm.repeats import remove_repeats
@@ -64,3 +64,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur again, with a digest of the rest."""
     cut = remove_repeats(read(spark, source, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How ordinary the text of every document is, by the word pairs of all others."""
+    return backoff_lm.score(read(spark, source, "documents"))
