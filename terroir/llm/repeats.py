@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,20 +138,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             hashes = _place_hash(batch.column(0).to_numpy(), batch.column(1).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["h"])
 
-    edges = spark.sparkContext.broadcast(_filter_of(ones.select("doc_id", "start").mapInArrow(place_hashes, "h long")))
+    def placed(phrases: DataFrame) -> Broadcast:
+        return spark.sparkContext.broadcast(_filter_of(phrases.select("doc_id", "start").mapInArrow(place_hashes, "h long")))
 
-    def strings(parse: Parse, ids: pa.Array) -> dict:
+    def strings(parse: Parse, ids: pa.Array, places: np.ndarray) -> dict:
         owner, start = _owner(parse, ids), parse.starts - parse.offsets
-        keep = np.flatnonzero(_passes(edges.value, _place_hash(owner, start)))
+        keep = np.flatnonzero(_passes(places, _place_hash(owner, start)))
         lengths = (parse.stops - parse.starts)[keep]
         which = np.repeat(keep, lengths)
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         at = parse.starts[which] + place
         return {"doc_id": owner[which], "start": at - parse.offsets[which], "h": parse.hashes(at, at + LENGTH).view(np.int64)}
 
-    single = saved(_mapped(docs, strings, "doc_id long, start long, h long"), "strings")
-    twice = single.groupBy("h").count().filter("count > 1").select("h")
-    edge = single.join(twice, "h", "left_semi").select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
+    edges, single = placed(ones), placed(ones.filter("n = 1"))
+    counted = _mapped(docs, lambda p, ids: {"h": strings(p, ids, edges.value)["h"]}, "h long")
+    twice = saved(counted.groupBy("h").count().filter("count > 1").select("h"), "strings")
+    likely = spark.sparkContext.broadcast(_filter_of(twice))
+
+    def repeated(parse: Parse, ids: pa.Array) -> dict:
+        rows = strings(parse, ids, single.value)
+        keep = _passes(likely.value, rows["h"])
+        return {k: v[keep] for k, v in rows.items()}
+
+    edge = _mapped(docs, repeated, "doc_id long, start long, h long").join(twice, "h", "left_semi")
+    edge = edge.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
     return whole.select("doc_id", "start", (F.col("stop") + LENGTH - 1).alias("stop")).union(edge)
 
 
