@@ -1,166 +1,90 @@
-"""Written findings and summaries per commune, in French, built from column expressions.
-
-Every commune is narrated in one projection over the enriched table joined
-to its price trend change and the national reference row, so the work is
-spread like any other Spark projection.
-"""
+"""Written findings and summaries per commune, in French, as column expressions over the enriched table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.labels import lookup
-from terroir.functions.numeric import cents, rounded_ratio
 from terroir.functions.text import fr_dec, fr_eur_m2, fr_int
 
-# Tone of each class label: positive, neutral or warning.
-AFFORDABILITY_TONE = {"Très abordable": "positive", "Abordable": "positive", "Tendu": "warning", "Très tendu": "warning"}
-RAIL_TONE = {"Hub majeur": "positive", "Bien desservie": "positive", "Desservie": "neutral", "Non desservie": "warning"}
-EQUIPMENT_TONE = {"Très équipée": "positive", "Bien équipée": "positive", "Équipée": "neutral", "Sous-équipée": "warning"}
-# Market wording of each affordability class in the summary.
-MARKET_WORDING = {
-    "Très abordable": "un marché très abordable", "Abordable": "un marché abordable",
-    "Tendu": "un marché tendu", "Très tendu": "un marché très tendu",
-}
+# From these differences on, a finding counts as good or bad news rather than neutral.
+PRICE_GAP, TREND_GAP = 10, 2
+NEAR_KM = 10
+# Shops, health and teaching facilities for 1,000 inhabitants.
+WELL_EQUIPPED, BADLY_EQUIPPED = 20, 5
 
 
-def _gap_pct(v: Column, ref: Column) -> Column:
-    return F.when(v.isNull() | ref.isNull() | (ref == 0), F.lit(None)).otherwise(
-        rounded_ratio((cents(v) - cents(ref)) * 100, cents(ref)))
+def narrative_inputs(enriched: DataFrame, change: DataFrame, headline: DataFrame) -> DataFrame:
+    """Enriched rows with their price change over recent months and the national price and affordability."""
+    nation = headline.select(F.struct("prix_m2_median", "affordability_years")).scalar()
+    joined = enriched.join(change, "code_commune", "left").withColumn("nation", nation)
+    gap = F.when(F.col("nation.prix_m2_median") > 0, (F.col("prix_m2_median") / F.col("nation.prix_m2_median") - 1) * 100)
+    return joined.withColumn("price_gap", F.round(gap).cast("long"))
 
 
-def _tone(label: Column, tones: dict) -> Column:
-    return F.coalesce(lookup(label, tones), F.lit("neutral"))
+def _counted(number: str, one: str, many: str) -> Column:
+    return F.concat(fr_int(number), F.when(F.col(number) < 2, f" {one}").otherwise(f" {many}"))
 
 
-def narrative_inputs(enriched: DataFrame, change: DataFrame, headline: DataFrame) -> DataFrame:
-    """Enriched rows with their trend change (pct, months) and the national price and years."""
-    ref = headline.select(F.struct("prix_m2_median", "affordability_years")).scalar()
-    return enriched.join(change, "code_commune", "left").select(
-        "*", ref.getField("prix_m2_median").alias("ref_price"), ref.getField("affordability_years").alias("ref_years"),
-    )
+def _tone(good: Column, bad: Column) -> Column:
+    return F.when(good, "positive").when(bad, "warning").otherwise("neutral")
 
 
-def _insight_columns() -> list[Column]:
-    c = F.col
-    # Affordability
-    years_gap = c("affordability_years") - c("ref_years")
-    abs_gap = F.abs(years_gap)
-    aff_body = F.concat(
-        F.lit("Classé « "), c("affordability_class"), F.lit(" »"),
-        F.when(c("affordability_years").isNotNull(), F.concat(
-            F.lit(" : il faut environ "), fr_dec(c("affordability_years")),
-            F.lit(" ans de revenu médian pour acquérir un bien type"),
-            F.when(c("ref_years").isNotNull() & (abs_gap >= 0.5), F.concat(
-                F.lit(", soit "), fr_dec(abs_gap), F.lit(" an"), F.when(abs_gap >= 2, F.lit("s")).otherwise(F.lit("")),
-                F.lit(" de "), F.when(years_gap > 0, F.lit("plus")).otherwise(F.lit("moins")),
-                F.lit(" que la moyenne nationale"),
-            )).otherwise(F.lit("")),
-        )).otherwise(F.lit("")),
-        F.lit("."),
-    )
-    affordability = F.when(c("affordability_class").isNotNull(), F.struct(
-        F.lit(1).alias("position"), F.lit("affordability").alias("category"), F.lit("Abordabilité").alias("title"),
-        _tone(c("affordability_class"), AFFORDABILITY_TONE).alias("tone"), aff_body.alias("text")))
-    # Market and price
-    g = _gap_pct(c("prix_m2_median"), c("ref_price"))
-    market_body = F.concat(
-        F.lit("Le prix médian s'établit à "), fr_eur_m2(c("prix_m2_median")),
-        F.when(g.isNotNull(), F.when(g == 0, F.lit(", au niveau de la moyenne nationale")).otherwise(F.concat(
-            F.lit(", soit "), F.abs(g).cast("string"), F.lit(" % "),
-            F.when(g > 0, F.lit("au-dessus")).otherwise(F.lit("en dessous")),
-            F.lit(" de la moyenne nationale ("), fr_eur_m2(c("ref_price")), F.lit(")"),
-        ))).otherwise(F.lit("")),
-        F.when(F.coalesce(c("nb_transactions"), F.lit(0)) != 0,
-               F.concat(F.lit(" — "), fr_int(c("nb_transactions")), F.lit(" transactions recensées"))).otherwise(F.lit("")),
-        F.lit("."),
-    )
-    market_tone = F.when(g.isNull(), "neutral").when(g > 5, "warning").when(g < -5, "positive").otherwise("neutral")
-    market = F.when(c("prix_m2_median").isNotNull(), F.struct(
-        F.lit(2).alias("position"), F.lit("market").alias("category"), F.lit("Marché & prix").alias("title"),
-        market_tone.alias("tone"), market_body.alias("text")))
-    # Transport
-    rail_body = F.concat(
-        F.lit("Desserte « "), c("desserte_class"), F.lit(" »"),
-        F.when(c("nb_gares").isNotNull(), F.concat(F.lit(" : "), fr_int(c("nb_gares")), F.lit(" gare"),
-                                                   F.when(c("nb_gares") > 1, F.lit("s")).otherwise(F.lit("")))).otherwise(F.lit("")),
-        F.when(F.coalesce(c("gare_proche_nom"), F.lit("")) != "", F.concat(
-            F.lit(", la plus proche étant "), c("gare_proche_nom"),
-            F.when(c("distance_gare_km").isNotNull(), F.concat(F.lit(" à "), fr_dec(c("distance_gare_km")), F.lit(" km"))).otherwise(F.lit("")),
-        )).otherwise(F.lit("")),
-        F.lit("."),
-    )
-    transport = F.when(c("desserte_class").isNotNull(), F.struct(
-        F.lit(3).alias("position"), F.lit("transport").alias("category"), F.lit("Transport").alias("title"),
-        _tone(c("desserte_class"), RAIL_TONE).alias("tone"), rail_body.alias("text")))
-    # Amenities
-    parts = F.concat_ws(", ",
-                        F.when(c("nb_commerces").isNotNull(), F.concat(fr_int(c("nb_commerces")), F.lit(" commerces"))),
-                        F.when(c("nb_sante").isNotNull(), F.concat(fr_int(c("nb_sante")), F.lit(" équipements de santé"))),
-                        F.when(c("nb_enseignement").isNotNull(),
-                               F.concat(fr_int(c("nb_enseignement")), F.lit(" établissements d'enseignement"))))
-    amen_body = F.concat(F.lit("Zone « "), c("niveau_equipement"), F.lit(" »"),
-                         F.when(parts != "", F.concat(F.lit(" : "), parts)).otherwise(F.lit("")), F.lit("."))
-    amenities = F.when(c("niveau_equipement").isNotNull(), F.struct(
-        F.lit(4).alias("position"), F.lit("amenities").alias("category"), F.lit("Équipements").alias("title"),
-        _tone(c("niveau_equipement"), EQUIPMENT_TONE).alias("tone"), amen_body.alias("text")))
-    # Demographics
-    young = F.coalesce(c("pct_moins25"), F.lit(0.0))
-    active = F.coalesce(c("pct_25_64"), F.lit(0.0))
-    profil = F.when(young >= 30, "jeune").when(c("pct_65plus").isNotNull() & (c("pct_65plus") >= 25), "plutôt âgé").otherwise("équilibré")
-    fits = (young >= 25) & (active >= 45)
-    demo_body = F.trim(F.concat(
-        F.when(c("population").isNotNull(), F.concat(fr_int(c("population")), F.lit(" habitants. "))).otherwise(F.lit("")),
-        F.when(c("pct_moins25").isNotNull(), F.concat(fr_dec(c("pct_moins25")), F.lit(" % de moins de 25 ans"))).otherwise(F.lit("")),
-        F.when(c("pct_25_64").isNotNull(), F.concat(
-            F.when(c("pct_moins25").isNotNull(), F.lit(" et ")).otherwise(F.lit("")),
-            fr_dec(c("pct_25_64")), F.lit(" % de 25-64 ans"))).otherwise(F.lit("")),
-        F.lit(" : profil "), profil, F.lit(", "), F.when(fits, F.lit("bien aligné")).otherwise(F.lit("peu aligné")),
-        F.lit(" avec une cible jeunes actifs."),
-    ))
-    demographics = F.when(c("pct_moins25").isNotNull() | c("pct_25_64").isNotNull(), F.struct(
-        F.lit(5).alias("position"), F.lit("demographics").alias("category"), F.lit("Démographie").alias("title"),
-        F.when(fits, "positive").otherwise("neutral").alias("tone"), demo_body.alias("text")))
-    # Trend
-    pct = c("trend_pct")
-    verb = F.when(pct > 0, "progressé").when(pct < 0, "reculé").otherwise("stagné")
-    trend_body = F.concat(F.lit("Sur les "), c("trend_months").cast("string"), F.lit(" derniers mois, le prix médian a "), verb,
-                          F.when(pct != 0, F.concat(F.lit(" de "), F.abs(pct).cast("string"), F.lit(" %"))).otherwise(F.lit("")),
-                          F.lit("."))
-    trend = F.when(pct.isNotNull(), F.struct(
-        F.lit(6).alias("position"), F.lit("trend").alias("category"), F.lit("Tendance").alias("title"),
-        F.when(pct > 3, "warning").when(pct < -3, "positive").otherwise("neutral").alias("tone"), trend_body.alias("text")))
-    return [affordability, market, transport, amenities, demographics, trend]
+def _finding(category: str, title: str, tone: Column, *parts: Column | str) -> Column:
+    """A finding, or null where any part of its text is unknown."""
+    text = F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+    fields = F.lit(category).alias("category"), F.lit(title).alias("title"), tone.alias("tone"), text.alias("text")
+    return F.when(text.isNotNull(), F.struct(*fields))
+
+
+def _versus_nation() -> Column:
+    gap = F.col("price_gap")
+    more = F.when(gap > 0, " % de plus").otherwise(" % de moins")
+    return F.when(gap == 0, "autant que dans le pays").otherwise(F.concat(F.abs(gap).cast("string"), more, F.lit(" que dans le pays")))
 
 
 def insights(inputs: DataFrame) -> DataFrame:
-    """Up to six findings per commune: category, title, tone (positive/neutral/warning) and text."""
-    arr = F.filter(F.array(*_insight_columns()), lambda x: x.isNotNull())
-    return inputs.select("code_commune", F.inline(arr))
+    """Up to six findings per commune: category, title, tone (positive, neutral or warning) and text.
+
+    A finding whose figures are missing is left out.
+    """
+    c = F.col
+    years, nation = c("affordability_years"), c("nation.affordability_years")
+    facilities = sum(F.coalesce(n, F.lit(0)) for n in ("nb_commerces", "nb_sante", "nb_enseignement"))
+    density = F.when((c("population") > 0) & c("niveau_equipement").isNotNull(), facilities * 1000 / c("population"))
+    station = F.when(c("nb_gares") > 0, F.concat(F.lit("On prend le train sur place : "), _counted("nb_gares", "gare", "gares"), F.lit("."))).otherwise(
+        F.concat(F.lit("Pour prendre le train, il faut aller à "), c("gare_proche_nom"), F.lit(", à "), fr_dec("distance_gare_km"), F.lit(" km."))
+    )
+    change = c("trend_pct")
+    direction = F.when(change > 0, "plus cher").when(change < 0, "moins cher").otherwise("au même prix")
+    size = F.when(change == 0, "").otherwise(F.concat(F.lit(" ("), F.abs(change).cast("string"), F.lit(" %)")))
+    found = F.array(
+        _finding("affordability", "Effort d'achat", _tone(years < nation, years > nation),
+                 "Acheter 70 m² demande ", fr_dec(years), " fois le revenu annuel médian, contre ", fr_dec(nation), " en France."),
+        _finding("market", "Prix et ventes", _tone(c("price_gap") <= -PRICE_GAP, c("price_gap") >= PRICE_GAP),
+                 _counted("nb_transactions", "logement vendu", "logements vendus"), " à ", fr_eur_m2("prix_m2_median"), ", ", _versus_nation(), "."),
+        _finding("transport", "Train", _tone(c("nb_gares") > 0, c("distance_gare_km") > NEAR_KM), station),
+        _finding("amenities", "Services", _tone(density >= WELL_EQUIPPED, density < BADLY_EQUIPPED),
+                 "Commerces, soins et écoles : ", fr_dec(density), " pour 1 000 habitants."),
+        _finding("demographics", "Âges", _tone(c("pct_moins25") > c("pct_65plus"), F.lit(False)),
+                 "Les moins de 25 ans sont ", fr_dec("pct_moins25"), " %, les 65 ans et plus ", fr_dec("pct_65plus"), " %."),
+        _finding("trend", "Évolution", _tone(change <= -TREND_GAP, change >= TREND_GAP),
+                 "Un achat revient ", direction, " qu'il y a ", c("trend_months").cast("string"), " mois de ventes", size, "."),
+    )
+    return inputs.select("code_commune", F.inline(F.array_compact(found)))
 
 
 def summary_text(inputs: DataFrame) -> DataFrame:
-    """Two-sentence summary: affordability verdict with price and national gap, then living conditions."""
+    """Two sentences per commune: its prices, then trains, services and ages; unknown figures are left out."""
     c = F.col
-    name = c("nom_commune")
-    first = F.when(c("affordability_class").isNotNull(), F.concat(
-        name, F.lit(" présente "), F.coalesce(lookup(c("affordability_class"), MARKET_WORDING), F.lit("un marché contrasté"))
-    )).otherwise(F.concat(name, F.lit(" en un coup d'œil")))
-    g = _gap_pct(c("prix_m2_median"), c("ref_price"))
-    price_part = F.when(c("prix_m2_median").isNull(), F.lit("")).when(
-        g.isNotNull() & (F.abs(g) >= 5),
-        F.concat(F.lit(", avec un prix médian "), F.abs(g).cast("string"), F.lit(" % "),
-                 F.when(g > 0, F.lit("au-dessus")).otherwise(F.lit("en dessous")),
-                 F.lit(" de la moyenne nationale ("), fr_eur_m2(c("prix_m2_median")), F.lit(")")),
-    ).otherwise(F.concat(F.lit(", à "), fr_eur_m2(c("prix_m2_median"))))
-    sentence1 = F.concat(first, price_part, F.lit("."))
-    young = F.coalesce(c("pct_moins25"), F.lit(0.0))
-    active = F.coalesce(c("pct_25_64"), F.lit(0.0))
-    demo_positive = (c("pct_moins25").isNotNull() | c("pct_25_64").isNotNull()) & (young >= 25) & (active >= 45)
-    bits = F.concat_ws(", ",
-                       F.when(c("desserte_class").isNotNull(), F.concat(F.lit("desserte « "), F.lower(c("desserte_class")), F.lit(" »"))),
-                       F.when(c("niveau_equipement").isNotNull(), F.concat(F.lit("zone « "), F.lower(c("niveau_equipement")), F.lit(" »"))),
-                       F.when(demo_positive, F.lit("profil démographique adapté aux jeunes actifs")))
-    sentence2 = F.when(bits != "", F.concat(F.lit(" Côté cadre de vie : "), bits, F.lit("."))).otherwise(F.lit(""))
-    return inputs.select("code_commune", "nom_commune", F.concat(sentence1, sentence2).alias("summary"))
+    verdict = F.concat(F.lit(", marché "), F.lower("affordability_class"))
+    price = F.concat(F.lit("le mètre carré se vend "), fr_eur_m2("prix_m2_median"), F.coalesce(F.concat(F.lit(", "), _versus_nation()), F.lit("")))
+    first = F.concat(c("nom_commune"), F.coalesce(verdict, F.lit("")), F.lit(" : "), F.coalesce(price, F.lit("aucun prix connu")), F.lit("."))
+    notes = F.concat_ws(
+        " ; ",
+        F.concat(F.lit("train : "), F.lower("desserte_class")),
+        F.concat(F.lit("services : "), F.lower("niveau_equipement")),
+        F.concat(F.lit("moins de 25 ans : "), fr_dec("pct_moins25"), F.lit(" %")),
+    )
+    second = F.when(notes != "", F.concat(F.lit(" Sur place, "), notes, F.lit("."))).otherwise("")
+    return inputs.select("code_commune", "nom_commune", F.concat(first, second).alias("summary"))

@@ -2,7 +2,7 @@
 -- needs: city_metrics
 WITH p AS (
     SELECT code_commune, CAST(year - 2000 AS HUGEINT) AS x, CAST(round(prix_m2_median * 100) AS HUGEINT) AS y
-    FROM city_metrics WHERE code_commune IS NOT NULL AND year IS NOT NULL AND prix_m2_median IS NOT NULL
+    FROM city_metrics WHERE year IS NOT NULL AND prix_m2_median IS NOT NULL
 ), f AS (
     SELECT code_commune, CAST(count(*) AS HUGEINT) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy,
            max(x) AS last_x

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from terroir.functions.geo import haversine_km
+from terroir.functions.geo import distance_km
 from terroir.functions.numeric import rounded_ratio
 from terroir.functions.text import fr_dec, fr_int
 from terroir.operators import market, quality, scoring, serving, trends, transport
@@ -131,7 +131,7 @@ def test_criteria_filter(spark):
 
 
 def test_haversine_worked_value(spark):
-    d = spark.range(1).select(haversine_km(F.lit(48.880185), F.lit(2.355151), F.lit(48.876742), F.lit(2.358424)).alias("d"))
+    d = spark.range(1).select(distance_km(F.lit(48.880185), F.lit(2.355151), F.lit(48.876742), F.lit(2.358424)).alias("d"))
     assert round(d.first().d, 2) == 0.45
 
 
