@@ -20,7 +20,7 @@ _LETTER = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 5
 _UNBASE = pow(_BASE, -1, 2**64)
 #: Texts are hashed together up to about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
