@@ -43,7 +43,7 @@ def housing_gold_refresh(spark: SparkSession, source_dir: str, warehouse_root: s
                          checked_at: dt.datetime | None = None) -> DataFrame:
     """Rebuild the five housing Gold tables from the cleaned tables, gate, publish; rows per table."""
     wh, _ = _prepared(spark, source_dir, warehouse_root)
-    counts = refresh.housing_gold(wh, checked_at or refresh._now())
+    counts = refresh.gate_and_publish(wh, refresh.housing_tables(wh), checked_at or refresh._now())
     return refresh._counts(spark, counts)
 
 
@@ -52,7 +52,7 @@ def mobility_gold_refresh(spark: SparkSession, source_dir: str, warehouse_root:
     """Clean stations (whole table), rebuild and publish the station and rail-access tables."""
     wh, src = _prepared(spark, source_dir, warehouse_root)
     counts = [("sncf_gares", refresh.build_stations_silver(wh, src))]
-    counts += refresh.mobility_gold(wh, checked_at or refresh._now())
+    counts += refresh.gate_and_publish(wh, refresh.mobility_tables(wh), checked_at or refresh._now())
     return refresh._counts(spark, counts)
 
 
@@ -64,15 +64,17 @@ def services_gold_refresh(spark: SparkSession, source_dir: str, requested_year:
     wh.write_silver(cubes.facility_counts(src.read("amenity_cubes"), vintage), "bpe", ["year"])
     from terroir.sources.schemas import AMENITY_SILVER
     n_bpe = wh.read_silver("bpe", AMENITY_SILVER).filter(F.col("year") == vintage).count()
-    counts = [("bpe", n_bpe)] + refresh.services_gold(wh, checked_at or refresh._now())
+    counts = [("bpe", n_bpe)] + refresh.gate_and_publish(wh, refresh.services_tables(wh), checked_at or refresh._now())
     return refresh._counts(spark, counts)
 
 
 def monthly_refresh_run(spark: SparkSession, source_dir: str, year: int = 2024, departements: list[str] | None = None,
-                        warehouse_root: str | None = None, checked_at: dt.datetime | None = None) -> DataFrame:
+                        warehouse_root: str | None = None, checked_at: dt.datetime | None = None,
+                        overwrite: bool = False, fail_on_critical: bool = False) -> DataFrame:
     """The monthly refresh for a year (the manual first load uses 2024) on an already loaded warehouse."""
     wh, _ = _prepared(spark, source_dir, warehouse_root)
-    return refresh.monthly_refresh(spark, source_dir, wh.root, year, departements, checked_at)
+    return refresh.monthly_refresh(spark, source_dir, wh.root, year, departements, checked_at,
+                                   strict=fail_on_critical, overwrite=overwrite)
 
 
 # ---- quality gates ------------------------------------------------------------------------
@@ -117,7 +119,7 @@ def gold_quality_gates(spark: SparkSession, source_dir: str, min_rows: int | Non
 
 
 def sales_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Land the raw sale files not yet landed, let the streaming refresh consume them, return the table.
+    """Land the raw sale files that are new or have changed, let the streaming refresh consume them, return the table.
 
     The stream's checkpoint and the cleaned table live in the warehouse, so a
     second call (or a restart after a stop) only processes new arrivals.
@@ -127,8 +129,7 @@ def sales_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_ro
     wh = Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir))
     src = SourceTables(spark, source_dir)
     raw = src.read("property_mutations")
-    years = sorted(int(r["year"]) for r in raw.select("year").distinct().collect() if r["year"] is not None)
-    refresh.land_pending_sales(wh, src, years, None)
+    wh.land_sales(raw, wh.changed_sales(raw), refresh._now())
     # The stream upserts into the same cleaned table as the batch jobs: both replace whole source files.
     query = start_sales_stream(spark, wh.path("bronze", "dvf"), wh.path("silver", "dvf"), wh.path("_streams", "dvf"))
     query.awaitTermination()

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators import amenities, cubes, demographics, ingest, market, quality, sales, stations, transport
 from terroir.sources import schemas as S
 from terroir.sources.tables import SourceTables
+from terroir.plans import sales_table
 from terroir.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,15 +40,19 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 
 def gate_and_publish(wh: Warehouse, built: dict[str, DataFrame], checked_at: dt.datetime,
-                     min_rows: int | None = None, strict: bool = False) -> list[tuple[str, int]]:
-    """Stage every built table, gate those with a suite, publish all of them only if no critical rule failed."""
+                     min_rows: int | None = None, strict: bool = False, with_sales: bool = False) -> list[tuple[str, int]]:
+    """Stage every built table, gate those with a suite, publish all of them only if no critical rule failed.
+
+    ``with_sales`` also holds the cleaned sales, from which they are built, to their suite.  Reports are stored
+    before ``strict`` fails the run.
+    """
     staged = {name: wh.stage(df, name) for name, df in built.items()}
     counts = [(name, staged[name].count()) for name in built]
     failures = []
-    for name, df in staged.items():
-        if name not in GOLD_SUITES:
-            continue
-        dataset, suite = GOLD_SUITES[name]
+    gated = [(df, *GOLD_SUITES[name]) for name, df in staged.items() if name in GOLD_SUITES]
+    if with_sales:
+        gated.insert(0, (wh.read_silver("dvf", S.SALES_SILVER), "dvf_silver", quality.sales_rules))
+    for df, dataset, suite in gated:
         rules = suite() if min_rows is None else suite(min_rows=min_rows)
         results = quality.evaluated(quality.evaluate(df, rules))
         wh.store_report(results, dataset, checked_at)
@@ -75,23 +80,25 @@ def land_pending_sales(wh: Warehouse, src: SourceTables, years: list[int], depar
     return wh.land_sales(src.read("property_mutations"), pending.select("year", "departement"), ingested_at or _now())
 
 
-SALES_PARTITIONS = ["year", "code_departement", "source_year", "source_departement"]
+def build_sales_silver(wh: Warehouse, year: int | list[int], departements: list[str] | None = None) -> int:
+    """Clean the landed sale files of ``year`` (or of several years) in place of their earlier rows; returns the rows written."""
+    years = year if isinstance(year, list) else [year]
+    replaced = F.col("source_year").isin([str(y) for y in years])
+    if departements is not None:
+        replaced &= F.col("source_departement").isin(departements)
+    return _clean_sales(wh, wh.read_landed_sales(years, departements), replaced)
 
 
-def build_sales_silver(wh: Warehouse, year: int | list[int], departements: list[str] | None = None) -> int:
-    """Clean the landed sale files of ``year`` (or of several years) and write them; returns the rows written.
+def write_raw_sales_silver(wh: Warehouse, raw: DataFrame) -> int:
+    """Clean all raw sale rows (with their source file key) in place of the whole cleaned table."""
+    return _clean_sales(wh, raw, None)
 
-    The table is partitioned by sale year and department, then by the source
-    file key.  A late row (in the next year's file) lands in the previous
-    sale year's partition under its own file key, so cleaning a file again
-    replaces exactly the rows that came from it and nothing else.
-    """
-    years = year if isinstance(year, list) else [year]
-    landed = wh.read_landed_sales(years, departements).withColumnRenamed("year", "source_year") \
-        .withColumnRenamed("departement", "source_departement")
-    cleaned, rows_in, rows_out = sales.clean_sales_counted(landed, ("source_year", "source_departement"))
-    wh.write_silver(cleaned.hint("rebalance", *SALES_PARTITIONS), "dvf", SALES_PARTITIONS)
-    log.info("cleaned sales of %s: %s raw rows in, %s rows out", years, rows_in.get["rows"], rows_out.get["rows"])
+
+def _clean_sales(wh: Warehouse, raw: DataFrame, replaced: Column | None) -> int:
+    keyed = raw.withColumnsRenamed({"year": "source_year", "departement": "source_departement"})
+    cleaned, rows_in, rows_out = sales.clean_sales_counted(keyed, ("source_year", "source_departement"))
+    sales_table.replace_files(cleaned, wh.path("silver", "dvf"), replaced)
+    log.info("cleaned sales: %s raw rows in, %s rows out", rows_in.get["rows"], rows_out.get["rows"])
     return rows_out.get["rows"]
 
 
@@ -138,15 +145,6 @@ def build_cube_silvers(wh: Warehouse, src: SourceTables, year: int | None) -> di
     return {table: write_cube_silver(wh, src, table, year) for table in CUBE_TABLES}
 
 
-def write_raw_sales_silver(wh: Warehouse, raw: DataFrame) -> int:
-    """Clean raw sale rows (with their source file key) straight into the operational cleaned table."""
-    keyed = raw.withColumnRenamed("year", "source_year").withColumnRenamed("departement", "source_departement")
-    cleaned, rows_in, rows_out = sales.clean_sales_counted(keyed, ("source_year", "source_departement"))
-    wh.write_silver(cleaned.hint("rebalance", *SALES_PARTITIONS), "dvf", SALES_PARTITIONS)
-    log.info("cleaned sales: %s raw rows in, %s rows out", rows_in.get["rows"], rows_out.get["rows"])
-    return rows_out.get["rows"]
-
-
 def build_stations_silver(wh: Warehouse, src: SourceTables) -> int:
     df = stations.stations_silver(src.read("station_records"), src.read("station_traffic"))
     wh.write_silver(df, "sncf_gares")
@@ -156,34 +154,28 @@ def build_stations_silver(wh: Warehouse, src: SourceTables) -> int:
 # ---- Gold jobs ----------------------------------------------------------------------------
 
 
-def housing_gold(wh: Warehouse, checked_at: dt.datetime, min_rows: int | None = None,
-                 strict: bool = False) -> list[tuple[str, int]]:
+def housing_tables(wh: Warehouse) -> dict[str, DataFrame]:
     dvf = wh.read_silver("dvf", S.SALES_SILVER)
     insee = wh.read_silver("insee", S.CENSUS_SILVER)
     filo = wh.read_silver("filosofi", S.INCOME_SILVER)
     demo = wh.read_silver("insee_demographics", S.AGE_SEX_SILVER)
-    built = {
+    return {
         "city_metrics": market.city_metrics(dvf, insee, filo),
         "arrondissement_metrics": market.district_metrics(dvf, insee, filo),
         "city_price_trend": market.monthly_trend(dvf),
         "housing_price_by_type": market.price_by_type(dvf),
         "commune_profile": demographics.demographic_profile(demo),
     }
-    return gate_and_publish(wh, built, checked_at, min_rows, strict)
 
 
-def mobility_gold(wh: Warehouse, checked_at: dt.datetime, min_rows: int | None = None,
-                  strict: bool = False) -> list[tuple[str, int]]:
+def mobility_tables(wh: Warehouse) -> dict[str, DataFrame]:
     gares = stations.station_table(wh.read_silver("sncf_gares", S.STATIONS_SILVER))
     dvf = wh.read_silver("dvf", S.SALES_SILVER)
-    built = {"gares": gares, "commune_transport": transport.commune_transport(gares, dvf)}
-    return gate_and_publish(wh, built, checked_at, min_rows, strict)
+    return {"gares": gares, "commune_transport": transport.commune_transport(gares, dvf)}
 
 
-def services_gold(wh: Warehouse, checked_at: dt.datetime, min_rows: int | None = None,
-                  strict: bool = False) -> list[tuple[str, int]]:
-    bpe = wh.read_silver("bpe", S.AMENITY_SILVER)
-    return gate_and_publish(wh, {"commune_equipements": amenities.amenity_pivot(bpe)}, checked_at, min_rows, strict)
+def services_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return {"commune_equipements": amenities.amenity_pivot(wh.read_silver("bpe", S.AMENITY_SILVER))}
 
 
 def initial_load(wh: Warehouse, src: SourceTables, ingested_at: dt.datetime | None = None) -> None:
@@ -201,17 +193,20 @@ def initial_load(wh: Warehouse, src: SourceTables, ingested_at: dt.datetime | No
 
 def monthly_refresh(spark: SparkSession, source_dir: str, warehouse_root: str, year: int = 2024,
                     departements: list[str] | None = None, checked_at: dt.datetime | None = None,
-                    min_rows: int | None = None, strict: bool = False) -> DataFrame:
-    """The monthly run for ``year``: land pending files, clean, build, gate and publish; rows per table."""
+                    min_rows: int | None = None, strict: bool = False, overwrite: bool = False) -> DataFrame:
+    """The monthly run for ``year``: land pending files, clean, build, gate and publish; rows per table.
+
+    ``overwrite`` lands files again that are there already.  One critical failure, in the cleaned sales or in any
+    built table, keeps every published table as it was; ``strict`` then also fails the run.
+    """
     src = SourceTables(spark, source_dir)
     wh = Warehouse(spark, warehouse_root)
     checked_at = checked_at or _now()
-    land_pending_sales(wh, src, [year], departements)
+    land_pending_sales(wh, src, [year], departements, overwrite)
     counts = [("dvf", build_sales_silver(wh, year, departements))]
     cube_counts = build_cube_silvers(wh, src, year)
     counts += [(t, cube_counts[t]) for t in ("insee", "filosofi", "insee_demographics", "bpe")]
     counts.append(("sncf_gares", build_stations_silver(wh, src)))
-    counts += housing_gold(wh, checked_at, min_rows, strict)
-    counts += mobility_gold(wh, checked_at, min_rows, strict)
-    counts += services_gold(wh, checked_at, min_rows, strict)
+    built = housing_tables(wh) | mobility_tables(wh) | services_tables(wh)
+    counts += gate_and_publish(wh, built, checked_at, min_rows, strict, with_sales=True)
     return _counts(spark, counts)

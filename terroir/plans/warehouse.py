@@ -4,6 +4,7 @@ Layout under one root folder::
 
     bronze/dvf/year=Y/departement=D/*.csv.gz   landed raw sale files
     bronze/_manifest/                           provenance of every landed file
+    bronze/_contents/                           row count and checksum of each source file when landed
     silver/<table>/...                          cleaned tables, partition-level overwrite
     staging/<table>/                            Gold tables as built by the last run
     gold/<table>/                               published Gold tables (truncate and reload)
@@ -28,6 +29,16 @@ from terroir.sources.bronze import file_manifest, sales_csv_scan
 from terroir.sources.schemas import LANDED_FILES, QUALITY_REPORTS
 
 
+CONTENTS = "year string, departement string, n_rows long, checksum decimal(38,0), landed_at timestamp"
+
+
+def _contents(raw: DataFrame) -> DataFrame:
+    """Row count and order-free checksum of every (year, departement) source file."""
+    values = [c for c in raw.columns if c not in ("year", "departement")]
+    return raw.groupBy(F.col("year").cast("string").alias("year"), "departement").agg(
+        F.count("*").alias("n_rows"), F.sum(F.xxhash64(*values).cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
@@ -71,7 +82,8 @@ class Warehouse:
         """Write the raw sale rows of the given (year, departement) files as gzip CSV, then record them.
 
         Only the listed file partitions are replaced; the manifest gets one
-        row per landed file with its size and SHA-256.
+        row per landed file with its size and SHA-256.  A file landed before
+        that has no rows any more is replaced by one with a header only.
         """
         rows = raw.join(keys.select(F.col("year").cast("string").alias("year"), "departement").distinct(),
                         ["year", "departement"], "left_semi")
@@ -85,6 +97,14 @@ class Warehouse:
         landed = keys.select(F.col("year").cast("string").alias("year"), "departement").distinct().collect()
         if not landed:
             return 0
+        contents = _contents(rows).collect()
+        filled = {(r["year"], r["departement"]) for r in contents}
+        nothing = self.spark.createDataFrame([], rows.drop("year", "departement").schema)
+        for year, departement in sorted({(r["year"], r["departement"]) for r in landed} - filled):
+            folder = f"{target}/year={year}/departement={departement}"
+            if _exists(self.spark, folder):
+                nothing.write.mode("overwrite").option("header", True).option("compression", "gzip").csv(folder)
+                contents.append((year, departement, 0, None))
         years = sorted({r["year"] for r in landed})
         depts = sorted({r["departement"] for r in landed})
         glob = f"{target}/year={{{','.join(years)}}}/departement={{{','.join(depts)}}}/*.csv.gz"
@@ -98,8 +118,22 @@ class Warehouse:
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
+        # written last: a landing that stops earlier is done again
+        now = dt.datetime.now(dt.timezone.utc)
+        (self.spark.createDataFrame([(*r, now) for r in contents], CONTENTS).coalesce(1)
+         .write.mode("append").parquet(self.path("bronze", "_contents")))
         return len(landed)
 
+    def changed_sales(self, raw: DataFrame) -> DataFrame:
+        """The (year, departement) source files that are new, have other rows than when landed, or have none any more."""
+        now = _contents(raw).filter("year is not null and departement is not null")
+        if not self.has("bronze", "_contents"):
+            return now.select("year", "departement")
+        landed = self.spark.read.schema(CONTENTS).parquet(self.path("bronze", "_contents"))
+        latest = landed.groupBy("year", "departement").agg(F.max_by(F.struct("n_rows", "checksum"), "landed_at").alias("was"))
+        same = (F.coalesce("n_rows", F.lit(0)) == F.col("was.n_rows")) & F.col("checksum").eqNullSafe(F.col("was.checksum"))
+        return now.join(latest, ["year", "departement"], "full").filter(~F.coalesce(same, F.lit(False))).select("year", "departement")
+
     def read_landed_sales(self, years: list[int] | None = None, departements: list[str] | None = None) -> DataFrame:
         df = sales_csv_scan(self.spark, self.path("bronze", "dvf"))
         if years is not None:

@@ -2,15 +2,15 @@
 
 Raw files land as ``year=Y/departement=D/*.csv.gz`` (one logical source file
 per key, possibly written as several parts, possibly landed again later as a
-correction).  A file-source stream notices new files; each micro-batch
-collects the keys it touched - a short list, at most years x departments -
-then re-reads *all* current files of those keys, cleans them and overwrites
-only the cleaned-table partitions of those keys (partitioned by sale year and
-department, then by source key).  Consequences:
+correction).  A stream over the folder notices new files by their paths; each
+micro-batch collects the keys it touched - a short list, at most years x
+departments - then reads *all* current files of those keys, cleans them and
+puts them in place of the rows that came from those keys.  Consequences:
 
 * a key split across micro-batches is always rebuilt whole;
-* a key landed again replaces the rows of its earlier copy;
-* a batch replayed after a crash rewrites the same partitions, and the
+* a key landed again replaces the rows of its earlier copy, in whichever
+  partitions these lie;
+* a batch replayed after a crash leads to the same table, and the
   stream's checkpoint records which files were consumed, so a restart
   neither loses nor repeats rows.
 """
@@ -19,43 +19,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terroir.operators.sales import clean_sales
+from terroir.plans.sales_table import from_files, replace_files
 from terroir.sources.bronze import sales_csv_scan
-from terroir.sources.schemas import SALES_RAW_COLUMNS, SALES_SILVER
+from terroir.sources.schemas import SALES_SILVER
 
-SALES_PARTITIONS = ["year", "code_departement", "source_year", "source_departement"]
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _arrivals(spark: SparkSession, bronze_dvf: str, max_files_per_trigger: int | None) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in SALES_RAW_COLUMNS
-                           if c not in ("year", "departement")])
-    reader = (spark.readStream.schema(schema)
-              .options(header=True, quote='"', escape='"', recursiveFileLookup=True, pathGlobFilter="*.csv.gz"))
+    """Keys of the files that arrive; their content is not read here, so empty files count too."""
+    reader = spark.readStream.format("binaryFile").schema(_FILES).options(recursiveFileLookup=True, pathGlobFilter="*.csv.gz")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = F.col("_metadata.file_path")
-    return reader.csv(bronze_dvf).select(
-        F.regexp_extract(path, r"year=([^/]+)", 1).alias("source_year"),
-        F.regexp_extract(path, r"departement=([^/]+)", 1).alias("source_departement"),
+    return reader.load(bronze_dvf).select(
+        F.regexp_extract("path", r"year=([^/]+)", 1).alias("source_year"),
+        F.regexp_extract("path", r"departement=([^/]+)", 1).alias("source_departement"),
     )
 
 
 def rebuild_keys(spark: SparkSession, bronze_dvf: str, silver_path: str, keys: list[tuple[str, str]]) -> int:
-    """Clean every current file of the given (year, departement) keys and replace their partitions."""
+    """Clean every current file of the given (year, departement) keys in place of their earlier rows."""
     if not keys:
         return 0
-    years = sorted({k[0] for k in keys})
-    depts = sorted({k[1] for k in keys})
-    glob = f"{bronze_dvf}/year={{{','.join(years)}}}/departement={{{','.join(depts)}}}/*.csv.gz"
-    wanted = spark.createDataFrame(keys, "source_year string, source_departement string")
-    raw = sales_csv_scan(spark, glob).withColumnRenamed("year", "source_year") \
-        .withColumnRenamed("departement", "source_departement") \
-        .join(F.broadcast(wanted), ["source_year", "source_departement"], "left_semi")
-    cleaned = clean_sales(raw, ("source_year", "source_departement"))
-    (cleaned.hint("rebalance", *SALES_PARTITIONS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*SALES_PARTITIONS).parquet(silver_path))
+    raw = sales_csv_scan(spark, [f"{bronze_dvf}/year={year}/departement={departement}" for year, departement in keys])
+    raw = raw.withColumnsRenamed({"year": "source_year", "departement": "source_departement"})
+    replace_files(clean_sales(raw, ("source_year", "source_departement")), silver_path, from_files(keys))
     return len(keys)
 
 

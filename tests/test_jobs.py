@@ -103,7 +103,7 @@ def test_refresh_publishes_when_gates_pass(spark, small, tmp_path):
     wh = Warehouse(spark, root)
     src = SourceTables(spark, folder)
     refresh.initial_load(wh, src, ingested_at=STAMP)
-    counts = dict(refresh.housing_gold(wh, STAMP, min_rows=1))
+    counts = dict(refresh.gate_and_publish(wh, refresh.housing_tables(wh), STAMP, min_rows=1))
     assert wh.has("gold", "city_metrics")
     assert wh.read_gold("city_metrics").count() == counts["city_metrics"]
     assert wh.read_gold("commune_profile").count() == counts["commune_profile"]
