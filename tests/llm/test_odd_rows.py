@@ -1,6 +1,7 @@
 """Every text operator on small hand-made rows: nulls, empty and long texts, repeats, other columns, empty tables."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,6 +100,21 @@ def test_language_model(docs, empty):
     assert backoff_lm.score(empty).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [1, 4, 1 << 20])
+def test_rare_words_keep_their_own_counts(spark, frequent):
+    texts = ["a b a c", "a b x x x", "x x q1 q2", "b q1 q2 a", "q3 q4 q5 q6", "a a b b", "q7"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = [t.split() for t in texts]
+    single = Counter(w for t in split for w in t)
+    pairs = [Counter(zip(t, t[1:])) for t in split]
+    for r in backoff_lm.score(table, frequent).collect():
+        logs = [np.log(single[split[r.doc_id][0]] / single.total())]
+        for a, b in zip(split[r.doc_id], split[r.doc_id][1:]):
+            others = sum(p[a, b] for i, p in enumerate(pairs) if i != r.doc_id)
+            logs.append(np.log(others / single[a] if others else backoff_lm.BACKOFF * single[b] / single.total()))
+        assert r.score == pytest.approx(np.mean(logs), abs=1e-9)
+
+
 def test_fingerprints(docs):
     prints = {r.doc_id: r.f for r in docs.select("doc_id", order_minhash.fingerprint(F.col("text")).alias("f")).collect()}
     assert prints[0] == prints[1] == prints[2] == "" and prints[4] == prints[5] != prints[6]
