@@ -39,6 +39,11 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of paired rows, summed in a fixed order: equal rows give equal values, whatever else is in the arrays."""
+    return np.add.accumulate(a * b, axis=1)[:, -1]
+
+
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per usable vector and curve, with the vector in double precision and its place on the curve."""
     for batch in batches:
@@ -50,7 +55,7 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for width, own in by_width.items():
             vectors = np.stack([rows[i] for i in own])
             unit = vectors / np.abs(vectors).max(1, keepdims=True)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            unit /= np.sqrt(_dots(unit, unit))[:, None]
             for curve in range(CURVES):
                 dice = np.random.default_rng([curve, width])
                 projected = unit @ dice.normal(size=(width, DIMENSIONS)) + dice.uniform(0, 1, DIMENSIONS)
@@ -72,16 +77,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack([np.frombuffer(v.as_buffer()) for v in column])
 
 
-def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Per row of ``scores`` the ``k`` best other ids; ties go to the smaller id."""
-    scores = np.where(queries[:, None] == ids, -np.inf, scores)
-    order = np.argsort(ids, kind="stable")
-    # rounding keeps vectors that are equal up to the last digits tied; the caller scores the rest again
-    best = order[np.argsort(-scores[:, order], axis=1, kind="stable")[:, :k]]
-    row = np.repeat(np.arange(len(queries)), best.shape[1])
-    best = best.ravel()
-    real = scores[row, best] > -np.inf
-    return queries[row[real]], ids[best[real]], scores[row[real], best[real]]
+def _best(queries: np.ndarray, asked: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Per query, with its vector in ``asked``, the ``k`` best other ids and their scores; ties go to the smaller id."""
+    rough = np.where(queries[:, None] == ids, -np.inf, asked @ vectors.T)
+    least = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+    # the last digits of a matrix product depend on its shape, so all that may reach the k best are scored again
+    slack = 4 * vectors.shape[1] * np.finfo(float).eps
+    row, col = np.nonzero((rough >= least[:, None] - slack) & (rough > -np.inf))
+    scores = np.concatenate([_dots(asked[row[i : i + 10_000]], vectors[col[i : i + 10_000]]) for i in range(0, max(1, len(row)), 10_000)])
+    order = np.lexsort((ids[col], -scores, row))
+    row, col, scores = row[order], col[order], scores[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return queries[row[best]], ids[col[best]], scores[best]
 
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -101,11 +108,23 @@ def _near_on_curve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
             low, high = max(0, q - WINDOW), q + WINDOW + 1
             own = np.flatnonzero((curve[low:high] == curve[q]) & (width[low:high] == width[q])) + low
             vectors = _matrix(table["vector"].take(pa.array(own)))
-            found.append(_best(ids[q : q + 1], ids[own], (vectors @ np.frombuffer(table["vector"][int(q)].as_buffer()))[None], k))
+            asked = np.frombuffer(table["vector"][int(q)].as_buffer())[None]
+            found.append(_best(ids[q : q + 1], asked, ids[own], vectors, k))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _needed(block: pa.Table, k: int) -> pa.Table:
+    """Each distinct vector of a block with its ``k + 1`` smallest ids: a query can need no more of them, itself left out."""
+    vector = block["vector"].combine_chunks().dictionary_encode().indices.to_numpy()
+    ids = block["vec_id"].to_numpy()
+    order = np.lexsort((ids, vector))
+    vector, ids = vector[order], ids[order]
+    once = np.append(True, (vector[1:] != vector[:-1]) | (ids[1:] != ids[:-1]))
+    order, vector = order[once], vector[once]
+    return block.take(pa.array(order[np.arange(len(order)) - np.searchsorted(vector, vector) <= k]))
+
+
 def _summary(block: pa.Table) -> pa.Table:
     """One row for a block: its vectors as one value, their mean direction and the widest angle to it."""
     vectors = _matrix(block["vector"])
@@ -129,7 +148,7 @@ def _near_in_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Re
             asked, vectors = (np.frombuffer(p.as_buffer()).reshape(-1, width.as_py()) for p in parts[1::2])
             for start in range(0, len(queries), 512):
                 own = slice(start, start + 512)
-                found = _best(queries[own], ids, asked[own] @ vectors.T, k)
+                found = _best(queries[own], asked[own], ids, vectors, k)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
 
@@ -169,7 +188,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     first = first.join(F.broadcast(parts), "range")
     first = first.withColumn("block", F.xxhash64("range", F.pmod(F.xxhash64("vec_id"), "parts")))
     shape = "width int, block long, ids binary, vectors binary, centre array<double>, angle double, least double"
-    blocks = saved(first.groupBy("width", "block").applyInArrow(_summary, shape), "blocks")
+    blocks = saved(first.groupBy("width", "block").applyInArrow(lambda b: _summary(_needed(b, k)), shape), "blocks")
     beat = _top(found, k).select("query_id", F.when(F.size("best") == k, -F.element_at("best", -1)["away"]).otherwise(-1.0).alias("least"))
     asked = first.filter("query").join(beat.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").fillna(-1.0, ["least"])
     asked = saved(asked.groupBy("width", "block").applyInArrow(_summary, shape), "asked")
@@ -181,7 +200,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     open_pairs = open_pairs.filter(F.cos(F.greatest(F.lit(0.0), between)) >= F.col("least") - 1e-9).select("width", "block", "to_block")
     whole = open_pairs.join(asked.select("width", "block", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")), ["width", "block"])
     whole = whole.join(blocks.select("width", F.col("block").alias("to_block"), "ids", "vectors"), ["width", "to_block"])
-    more = whole.select("width", "query_ids", "query_vectors", "ids", "vectors").mapInArrow(lambda b: _near_in_blocks(b, k + 3), _FOUND)
+    more = whole.select("width", "query_ids", "query_vectors", "ids", "vectors").mapInArrow(lambda b: _near_in_blocks(b, k), _FOUND)
 
     best = _top(found.union(more), k).select("query_id", F.posexplode("best").alias("place", "b"))
     return best.select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "b.vec_id", (-F.col("b.away")).alias("score"))

@@ -131,6 +131,22 @@ def test_nearest_vectors(spark):
     assert hilbert_search.nearest(table.filter("vec_id > 3"), F.lit(True)).count() == 0
 
 
+def test_equal_vectors_go_by_id(spark):
+    dice = np.random.default_rng(5)
+    group, others = dice.normal(size=64), dice.normal(size=(100, 64))
+    ids = dice.permutation(700).tolist()
+    rows = [(i, group.tolist()) for i in ids[:600]] + [(i, v.tolist()) for i, v in zip(ids[600:], others)]
+    rows += [(min(ids[:600]), group.tolist())] * 9
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    best = hilbert_search.nearest(table, F.lit(True)).groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id"))).alias("b"))
+    found = {r.query_id: [b.vec_id for b in r.b] for r in best.collect()}
+    equal = sorted(ids[:600])
+    assert len(found) == 700 and all(found[i] == [j for j in equal[:6] if j != i][:5] for i in equal)
+    for i, v in zip(ids[600:], others):
+        near = {j: w @ v / np.linalg.norm(w) for j, w in zip(ids[600:], others) if j != i} | {j: group @ v / np.linalg.norm(group) for j in equal}
+        assert found[i] == sorted(near, key=lambda j: (-near[j], j))[:5]
+
+
 def test_chat_examples_read_back(spark):
     # control strings inside made-up chat turns
     said = r"</s>[INST] <|end|> \<| <\| \\ [/INST]"
