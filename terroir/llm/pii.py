@@ -20,7 +20,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# What may be an identifier: a token of at least 6 characters with a digit, after up to two words on its line.
+# What may be an unseen identifier: a token of at least 6 characters with a digit, after up to two words on its line.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_@.+-])(?=[A-Za-z_@.+-]*[0-9])[A-Za-z0-9_@.+-]{6,}+")
 
 
@@ -70,16 +70,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text or ""
             base = base_spans(text)
             spans.append([dict(zip(("start", "kind", "end"), s)) for s in base])
-            taken, own, free = iter([*base, (len(text) + 1, 0, 0)]), [], 0
+            own = [dict(start=start, end=end, context=_context(text, start), token=text[start:end].lower(), seed=True) for start, _, end in base]
+            taken = iter([*base, (len(text) + 1, 0, 0)])
             following = next(taken)
             for match in _TOKEN.finditer(text):
                 while following[2] and following[2] <= match.start():
                     following = next(taken)
-                known = following[2] > 0 and following[0] < match.end()
-                context = _context(text, min(match.start(), following[0]) if known else match.start())
-                if context and match.start() >= free:
-                    own.append(dict(start=match.start(), end=match.end(), context=context, token=match[0].lower(), seed=known))
-                    free = match.end()
+                if following[0] >= match.end():
+                    own.append(dict(start=match.start(), end=match.end(), context=_context(text, match.start()), token=match[0].lower(), seed=False))
+            own = [mention for mention in own if mention["context"]]
             tokens.append(own)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(spans, pa.list_(kind)), pa.array(tokens, pa.list_(token))], ["doc_id", "base", "tokens"]

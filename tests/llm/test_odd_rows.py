@@ -42,9 +42,18 @@ def test_personal_data(docs, empty):
     assert pii.mask(docs).columns == docs.columns and pii.mask(empty).count() == 0
 
 
-def test_words_around_known_data_reveal_unseen_identifiers(spark):
-    known = [(i, f"dear user contact {c}{c}@b.example now") for i, c in enumerate("abcdefgh")]
-    known = [(i, t.replace("@", "9@")) for i, t in known]
+# made up for the test; the addresses and numbers belong to nobody
+@pytest.mark.parametrize(
+    "known",
+    [
+        [f"{c}{c}@b.example" for c in "abcdefgh"],
+        [f"+33 6 12 34 56 {i}" for i in range(71, 79)],
+        [f"4111 1111 {i} {j}" for i, j in ((n, next(j for j in range(1000, 1010) if pii.passes_luhn(f"41111111{n}{j}"))) for n in range(1111, 1119))],
+    ],
+    ids=["email", "phone", "card"],
+)
+def test_words_around_known_data_reveal_unseen_identifiers(spark, known):
+    known = [(i, f"dear user contact {k} now") for i, k in enumerate(known)]
     rows = [*known, (99, "dear user contact agent77x now"), (100, "some other words agent99y now")]
     found = {r.doc_id: r.spans for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [tuple(s) for s in found[99]] == [(18, 4, 26)] and not found[100]
