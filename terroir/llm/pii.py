@@ -135,6 +135,12 @@ def spans_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def count_of(spans: str, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    number = KINDS.index(kind)
+    return F.size(F.filter(spans, lambda span: span["kind"] == number)).cast("long")
+
+
 def mask(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets, such as ``[email]``.
 

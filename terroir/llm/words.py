@@ -58,13 +58,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[ends[0] : ends[-1]], ends - ends[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows whose texts hold about ``BLOCK_BYTES`` bytes (one longer text stays whole)."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows whose texts hold about ``size`` bytes (one longer text stays whole)."""
     for batch in batches:
         ends = utf8(batch.column(batch.schema.get_field_index(text)))[1]
         start = 0
         while start < batch.num_rows:
-            stop = int(np.searchsorted(ends, ends[start] + BLOCK_BYTES, "right")) - 1
+            stop = int(np.searchsorted(ends, ends[start] + size, "right")) - 1
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
@@ -104,6 +104,13 @@ def located_words(
     return hashes, starts, ends
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges from ``starts`` to ``stops``; equal bytes have equal hashes."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTER[data] * powers(_BASE, len(data))[: len(data)], out=total[1:])
+    return mix((total[stops] - total[starts]) * powers(_UNBASE, len(data))[starts])
+
+
 def stems(data: np.ndarray, starts: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the hashes of the first bytes of all longer words (letters and digits), and which words these are."""
     letter = _LETTER.copy()
