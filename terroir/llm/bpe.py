@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from terroir.llm import words
@@ -69,6 +71,42 @@ class HashTable:
             hashes, numbers, slot = hashes[left], numbers[left], (slot[left] + np.uint64(1)) & self.mask
 
 
+class KnownIds:
+    """Token ids by the hash of what was encoded, within a fixed memory size."""
+
+    def __init__(self) -> None:
+        self._clear()
+
+    def _clear(self, room: int = CACHED_FRAGMENTS) -> None:
+        self.known = HashTable(room)
+        self.ids, self.starts = np.zeros(1 << 20, np.uint32), np.zeros(room + 1, np.int64)
+
+    def lookup(self, hashes: np.ndarray, encode: Callable[[np.ndarray], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all items in order, and each item's offsets in them; ``encode`` gives those of items not yet known."""
+        place = self.known.find(hashes)
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            distinct, first = np.unique(hashes[new], return_index=True)
+            first = new[first]
+            if self.known.size + len(distinct) > CACHED_FRAGMENTS or self.starts[self.known.size] > 8 * CACHED_FRAGMENTS:
+                distinct, first = np.unique(hashes, return_index=True)
+                self._clear(max(CACHED_FRAGMENTS, len(distinct)))  # one long text may hold more
+            self._learn(distinct, encode(first))
+            place = self.known.find(hashes)
+        begin, length = self.starts[place], self.starts[place + 1] - self.starts[place]
+        total = np.concatenate([[0], np.cumsum(length)])
+        return self.ids[np.repeat(begin - total[:-1], length) + np.arange(total[-1])], total
+
+    def _learn(self, hashes: np.ndarray, found: list[list[int]]) -> None:
+        size, used = self.known.size, self.starts[self.known.size]
+        upto = used + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.starts[size + 1 : size + 1 + len(found)] = upto
+        if upto[-1] > len(self.ids):
+            self.ids = np.append(self.ids, np.zeros(max(len(self.ids), int(upto[-1])), np.uint32))
+        self.ids[used : upto[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, upto[-1] - used)
+        self.known.add(hashes)
+
+
 class FragmentEncoder:
     """Ids of whole texts for a lower-casing tokenizer that drops white space, marks word ends with a suffix, and parts
     letters, single digits and other characters, with English contractions such as ``'s`` kept whole.
@@ -95,11 +133,7 @@ class FragmentEncoder:
         spec["added_tokens"] = []
         spec["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.inner = Tokenizer.from_str(json.dumps(spec))
-        self._clear()
-
-    def _clear(self, room: int = CACHED_FRAGMENTS) -> None:
-        self.known = HashTable(room)
-        self.ids, self.starts = np.zeros(1 << 20, np.uint32), np.zeros(room + 1, np.int64)
+        self.known = KnownIds()
 
     def fragments(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Lower-cased bytes; start and stop of every fragment in them; whether it ends a word."""
@@ -152,36 +186,19 @@ class FragmentEncoder:
         said, starts, stops, closing = self.fragments(data, ends)
         hashes = words.range_hashes(said, starts, stops)
         hashes[~closing] ^= _INNER
-        place = self.known.find(hashes)
-        new = np.flatnonzero(place < 0)
-        if len(new):
-            distinct, first = np.unique(hashes[new], return_index=True)
-            if self.known.size + len(distinct) > CACHED_FRAGMENTS:
-                distinct, new = np.unique(hashes, return_index=True)
-                self._clear(max(CACHED_FRAGMENTS, len(distinct)))  # one long text may hold more
-                first = np.arange(len(new))
-            self._learn(said, starts, stops, closing, distinct, new[first])
-            place = self.known.find(hashes)
-        begin, length = self.starts[place], self.starts[place + 1] - self.starts[place]
-        total = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.repeat(begin - total[:-1], length) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, ends)]
-
-    def _learn(self, said, starts, stops, closing, hashes, which) -> None:
-        order = np.argsort(~closing[which], kind="stable")  # word ends first
-        hashes, which = hashes[order], which[order]
         raw = said.tobytes()
-        texts = [raw[a:b].decode() for a, b in zip(starts[which].tolist(), stops[which].tolist())]
-        ends = int(closing[which].sum())
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[:ends], add_special_tokens=False)]
-        found += [e.ids for e in self.inner.encode_batch_fast(texts[ends:], add_special_tokens=False)]
-        size, used = self.known.size, self.starts[self.known.size]
-        upto = used + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.starts[size + 1 : size + 1 + len(found)] = upto
-        if upto[-1] > len(self.ids):
-            self.ids = np.append(self.ids, np.zeros(max(len(self.ids), int(upto[-1])), np.uint32))
-        self.ids[used : upto[-1]] = np.fromiter((x for ids in found for x in ids), np.uint32, upto[-1] - used)
-        self.known.add(hashes)
+
+        def new_ids(which: np.ndarray) -> list[list[int]]:
+            which = which.tolist()
+            found: dict[int, list[int]] = {}
+            for tokenizer, ending in ((self.tokenizer, True), (self.inner, False)):
+                own = [i for i in which if closing[i] == ending]
+                texts = [raw[starts[i] : stops[i]].decode() for i in own]
+                found.update(zip(own, (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))))
+            return [found[i] for i in which]
+
+        ids, total = self.known.lookup(hashes, new_ids)
+        return ids, total[np.searchsorted(starts, ends)]
 
 
 _encoders: dict[int, FragmentEncoder] = {}
@@ -215,18 +232,29 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
+def _same_lists(lists: pa.Array, values: pa.Array) -> pa.Array:
+    """Lists as long as ``lists``, null where these are, of new values."""
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values, mask=lists.is_null())
+
+
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``decoded``, the text that the tokenizer makes of ``ids``, special tokens included; null ids give null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(tokenizer_json).tokenizer
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        tokens = pa.array([tokenizer.id_to_token(i) for i in range(size)], pa.string())
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = part.column("ids").to_pylist()
-                texts = tokenizer.decode_batch([i or [] for i in ids], skip_special_tokens=False)
-                texts = [None if i is None else t for i, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+                ids = part.column("ids")
+                if tokenizer.decoder is None:  # then a text is its tokens with spaces between them
+                    texts = pc.binary_join(_same_lists(ids, tokens.take(ids.flatten())), " ")
+                else:
+                    texts = tokenizer.decode_batch([i or [] for i in ids.to_pylist()], skip_special_tokens=False)
+                    texts = pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields]

@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm import words
-from terroir.llm.bpe import byte_alphabet
+from terroir.llm.bpe import KnownIds, byte_alphabet
 from terroir.llm.tables import saved
 
 #: How a byte-level tokenizer parts text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are aligned together, and their token pairs counted, up to about this many bytes.
-BLOCK_BYTES = 2_000_000
-
+BLOCK_BYTES = 1_000_000
 _DOCUMENT = "doc_id: {}, block long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<int>"
 _PAIRS = "pairs array<struct<a: int, b: int, docs: long>>"
 
@@ -44,10 +43,10 @@ class ByteTokens:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             tokens[i] = token
-        self.tokens = pa.array(tokens, pa.binary())
+        self.tokens, self.known = pa.array(tokens, pa.binary()), KnownIds()
 
-    def encode(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(" " + text)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [self.encoding.encode_ordinary(" " + text) for text in texts]
 
 
 class PieceTokens:
@@ -64,8 +63,10 @@ class PieceTokens:
             pa.binary(),
         )
 
-    def encode(self, text: str) -> list[int]:
-        return self.processor.encode(text)
+        self.known, self.space = KnownIds(), [self.processor.piece_to_id("▁")]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [ids or self.space for ids in self.processor.encode(texts, num_threads=1)]
 
 
 _loaded: dict[int, tuple[ByteTokens, PieceTokens]] = {}
@@ -84,12 +85,42 @@ def _lists(values: pa.Array, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
-def _token_lists(texts: list[str], tokenizers: tuple[ByteTokens, PieceTokens]) -> list[pa.Array]:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, start and stop of every word in them, and each text's offsets among the words.
+
+    A word begins after a space that follows no white space: no token of either tokenizer goes on past such a space, and
+    both put it before the word.  After characters that could be white space outside ASCII, no word begins.
+    """
+    data, ends = words.utf8(texts)
+    padded = np.concatenate([np.full(3, 32, np.uint8), data])
+    last, second, third = padded[2:-1], padded[1:-2], padded[:-3]
+    wide = (last >= 0x80) & ((second == 0xC2) | np.isin(third, [0xE1, 0xE2, 0xE3]))
+    cut = (data == 32) & ~words.BLANK[last] & ~wide
+    begin = ends[:-1][np.diff(ends) > 0]
+    cut[begin] = False
+    place = np.flatnonzero(cut)
+    at = np.concatenate([begin, place])
+    order = np.argsort(at, kind="stable")
+    skip = np.repeat([0, 1], [len(begin), len(place)])[order]
+    at = at[order]
+    return data, at + skip, np.append(at[1:], len(data))[: len(at)], np.searchsorted(at, ends)
+
+
+def _encoded(texts: pa.Array, tokenizer: ByteTokens | PieceTokens) -> pa.Array:
+    """Ids of every text; each distinct word is encoded once."""
+    data, starts, stops, ends = _words(texts)
+    raw = data.tobytes()
+    new_ids = lambda which: tokenizer.encode([raw[a:b].decode() for a, b in zip(starts[which].tolist(), stops[which].tolist())])
+    ids, total = tokenizer.known.lookup(words.range_hashes(data, starts, stops), new_ids)
+    return _lists(pa.array(ids.astype(np.int32)), total[ends])
+
+
+def _token_lists(texts: pa.Array, tokenizers: tuple[ByteTokens, PieceTokens]) -> list[pa.Array]:
     """Ids of every text by both tokenizers; none where the tokens of either don't spell a space and the text."""
-    said = pa.array([b" " + text.encode() for text in texts], pa.binary())
-    lists, right = [], pa.array([text != "" for text in texts])
+    said = pc.binary_join_element_wise("", texts, " ").cast(pa.binary())
+    lists, right = [], pc.not_equal(texts, "")
     for tokenizer in tokenizers:
-        ids = pa.array([tokenizer.encode(text) for text in texts], pa.list_(pa.int32()))
+        ids = _encoded(texts, tokenizer)
         spelled = pc.binary_join(_lists(tokenizer.tokens.take(ids.flatten()), ids.offsets.to_numpy()), b"")
         right = pc.and_(right, pc.equal(spelled, said))
         lists.append(ids)
@@ -145,7 +176,7 @@ def _group_texts(links: pa.Table, texts: int) -> pa.Array:
 
 
 def _align_block(batch: pa.RecordBatch, tokenizers: tuple[ByteTokens, PieceTokens], block: int, digest: bool) -> pa.RecordBatch:
-    ids = _token_lists([text or "" for text in batch.column(1).to_pylist()], tokenizers)
+    ids = _token_lists(batch.column(1).cast(pa.string()).fill_null(""), tokenizers)
     links = aligned(*ids, *(t.tokens for t in tokenizers))
     rows = batch.num_rows
     text = links["text"].to_numpy()

@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[32, *range(9, 14)]] = True
+BLANK = np.zeros(256, bool)
+BLANK[[32, *range(9, 14)]] = True
 #: Bytes that part words for features: every ASCII character but letters and digits.
 MARKS = np.array([chr(i).isascii() and not chr(i).isalnum() for i in range(256)])
 _LETTER = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -70,7 +70,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BL
             start = stop
 
 
-def word_hashes(column: pa.Array, gaps: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, gaps: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and per text the offsets of its words among them.
 
     ``gaps`` flags the bytes that part words.
@@ -80,7 +80,7 @@ def word_hashes(column: pa.Array, gaps: np.ndarray = _BLANK) -> tuple[np.ndarray
 
 
 def located_words(
-    data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _BLANK, fold: bool = True
+    data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = BLANK, fold: bool = True
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and start bytes of all words in ``data``, and ``ends`` again; ``fold`` makes A-Z count as a-z."""
     if not len(data):

@@ -18,6 +18,7 @@ LONG = " ".join(f"word{i}" for i in range(40_000))
 TEXTS = [
     None, "", "   ", "it's  'tis we'll'll ''s I'M x'rex'vey", "<|endoftext|> a<|ENDOFTEXT|>b <| </s> <s>", "Été É ΑΣ İ ﬁ 中文 12３ ½",
     "a\x00b \x1c c\x7f\r\n\n\ty", "a▁b", "one two " * 150, "one two " * 150, "SHOUT & more", "é" * 3000 + "!?" * 500, LONG, "👍🏽 1️⃣    x　 y ",
+    "a  b", " a", "a ", "a\n \n b", "a\n b\u2003 c", "x\u00a0 y z", "plain words, parted by single spaces; it's 12345 naïve x\ty",
 ]
 
 
@@ -88,7 +89,7 @@ def test_audit_of_odd_rows(spark, docs):
     labels = spark.createDataFrame([(8, 1, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
     found = filter_audit.audit(docs, labels)
     first = {r.part: r.kept + r.removed for r in found.filter("step = 1 and filter_order = 'EABCD'").collect()}
-    assert first == {"": 1, "s0": 9, "s1": 6} and found.count() == 3 * 600
+    assert first == {"": 1, "s0": 13, "s1": 9} and found.count() == 3 * 600
     # the empty text equals the null one, and three rows hold one text, the labelled row twice
     assert found.filter("filter_order = 'EABCD' and step = 1").groupBy().sum("removed", "good_lost").first()[:] == (3, 1)
     assert filter_audit.audit(docs.limit(0), labels).count() == 0
@@ -102,6 +103,8 @@ def test_ids_and_decoded_texts_are_those_of_the_tokenizer(spark, docs, content):
         text = "no id" if row.doc_id is None else TEXTS[row.doc_id] or ""
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert row.ids == ids and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+    lists = spark.createDataFrame([(1, None), (2, []), (3, [512, 256])], "doc_id long, ids array<int>").coalesce(1)
+    assert [r.decoded for r in bpe.decode(lists, content).orderBy("doc_id").collect()] == [None, "", "in !</w>"]
     assert bpe.encode(docs.limit(0), content).count() == 0
 
 
@@ -121,7 +124,7 @@ def test_known_fragments_stay_within_their_limit(content, monkeypatch):
         texts = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(start, start + 40)]
         ids, _ = tokens.encode(pa.array(texts))
         assert ids.tolist() == [i for e in tokens.tokenizer.encode_batch(texts, add_special_tokens=False) for i in e.ids]
-        assert tokens.known.size <= 50
+        assert tokens.known.known.size <= 50
     ids, _ = tokens.encode(pa.array([LONG]))
     assert ids.tolist() == tokens.tokenizer.encode(LONG, add_special_tokens=False).ids
 
