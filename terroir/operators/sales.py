@@ -19,6 +19,13 @@ SALES_SILVER_COLUMNS = [
 ]
 
 
+# What cleaning reads of a raw row.
+CLEANED_COLUMNS = [
+    "id_mutation", "date_mutation", "nature_mutation", "valeur_fonciere", "code_commune", "nom_commune", "code_departement",
+    "type_local", "surface_reelle_bati", "nombre_pieces_principales", "longitude", "latitude",
+]
+
+
 def parse_number(c: str) -> Column:
     """Decimal text to double; unparsable text (``N/A``, ``45,5``) gives null."""
     return F.col(c).try_cast("double")
@@ -101,10 +108,7 @@ def clean_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     extra shuffle) is needed.  ``keep`` names extra input columns carried
     through unchanged (such as the source file key).
     """
-    needed = ["id_mutation", "date_mutation", "nature_mutation", "valeur_fonciere", "code_commune",
-              "nom_commune", "code_departement", "type_local", "surface_reelle_bati",
-              "nombre_pieces_principales", "longitude", "latitude"]
-    return normalize_sales(unit_price_band(single_dwelling_sales(residential_sales(raw.select(*needed, *keep)))), keep)
+    return normalize_sales(unit_price_band(single_dwelling_sales(residential_sales(raw.select(*CLEANED_COLUMNS, *keep)))), keep)
 
 
 def clean_sales_counted(raw: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, Observation, Observation]:

@@ -14,20 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators import cubes, quality
-from terroir.plans import layers, refresh
+from terroir.plans import landed_statistics, layers, refresh
 from terroir.plans.warehouse import Warehouse
 from terroir.plans.workspace import CODE_TAG, Workspace
 from terroir.session import shared_root
 from terroir.sources.tables import SourceTables
+from terroir.streaming.landed_sales import refresh_landed_sales
 
 
 def default_warehouse(spark: SparkSession, source_dir: str) -> str:
-    """A warehouse per application and source folder, under the shared checkpoint folder.
-
-    Production runs pass their own long-lived ``warehouse_root``.
-    """
+    """One warehouse per source folder under the shared checkpoint folder; a restarted application goes on with it."""
     digest = hashlib.sha1(f"{os.path.abspath(source_dir)}|{CODE_TAG}".encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/terroir-warehouse/{spark.sparkContext.applicationId}/{digest}"
+    return f"{shared_root(spark)}/terroir-warehouse/{digest}"
 
 
 def _prepared(spark: SparkSession, source_dir: str, warehouse_root: str | None) -> tuple[Warehouse, SourceTables]:
@@ -40,10 +38,10 @@ def _prepared(spark: SparkSession, source_dir: str, warehouse_root: str | None)
 
 
 def housing_gold_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
-                         checked_at: dt.datetime | None = None) -> DataFrame:
+                         checked_at: dt.datetime | None = None, min_rows: int | None = None) -> DataFrame:
     """Rebuild the five housing Gold tables from the cleaned tables, gate, publish; rows per table."""
     wh, _ = _prepared(spark, source_dir, warehouse_root)
-    counts = refresh.gate_and_publish(wh, refresh.housing_tables(wh), checked_at or refresh._now())
+    counts = refresh.gate_and_publish(wh, refresh.housing_tables(wh), checked_at or refresh._now(), min_rows)
     return refresh._counts(spark, counts)
 
 
@@ -70,10 +68,10 @@ def services_gold_refresh(spark: SparkSession, source_dir: str, requested_year:
 
 def monthly_refresh_run(spark: SparkSession, source_dir: str, year: int = 2024, departements: list[str] | None = None,
                         warehouse_root: str | None = None, checked_at: dt.datetime | None = None,
-                        overwrite: bool = False, fail_on_critical: bool = False) -> DataFrame:
+                        overwrite: bool = False, fail_on_critical: bool = False, min_rows: int | None = None) -> DataFrame:
     """The monthly refresh for a year (the manual first load uses 2024) on an already loaded warehouse."""
     wh, _ = _prepared(spark, source_dir, warehouse_root)
-    return refresh.monthly_refresh(spark, source_dir, wh.root, year, departements, checked_at,
+    return refresh.monthly_refresh(spark, source_dir, wh.root, year, departements, checked_at, min_rows,
                                    strict=fail_on_critical, overwrite=overwrite)
 
 
@@ -136,6 +134,39 @@ def sales_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_ro
     return read_cleaned_sales(spark, wh.path("silver", "dvf"))
 
 
+def landed_sales_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Take in the sale files that have arrived in the landing folder, and return the cleaned sales of all its files."""
+    root = warehouse_root or default_warehouse(spark, source_dir)
+    return refresh_landed_sales(spark, SourceTables(spark, source_dir).path("landing_objects"), f"{root}/landed_sales").sales()
+
+
+def _landed_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None) -> Warehouse:
+    """A warehouse with the statistics of the landing folder, apart from tables cleaned from other sources."""
+    wh = Warehouse(spark, f"{warehouse_root or default_warehouse(spark, source_dir)}/landed")
+    src = SourceTables(spark, source_dir)
+    landed_statistics.build(wh, src.read("landing_objects"), src.read("commune_registry"))
+    return wh
+
+
+def landed_statistics_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Clean the census, income, amenity and station documents of the landing folder, every vintage; one row per value."""
+    return landed_statistics.cleaned_values(_landed_warehouse(spark, source_dir, warehouse_root))
+
+
+def landed_gold_release(spark: SparkSession, source_dir: str, warehouse_root: str | None = None, min_rows: int = 1,
+                        checked_at: dt.datetime | None = None) -> DataFrame:
+    """Build all eight published tables from the landing folder and release them as one version, unless a gate fails.
+
+    Query functions serve the released tables when given ``<warehouse_root>/landed`` as their source folder.
+    """
+    wh = _landed_warehouse(spark, source_dir, warehouse_root)
+    landed_sales_refresh(spark, source_dir, warehouse_root).write.mode("overwrite").parquet(wh.path("silver", "dvf"))
+    built = refresh.housing_tables(wh) | refresh.mobility_tables(wh) | refresh.services_tables(wh)
+    done = refresh.publish_together(wh, built, checked_at or refresh._now(), min_rows)
+    rows = [(name, n, done.apart[name], done.released) for name, n in done.built.items()]
+    return spark.createDataFrame(rows, "table_name string, n_built bigint, n_apart bigint, released boolean")
+
+
 def city_feed_export(spark: SparkSession, source_dir: str, sort: str = "prix_m2_median", order: str = "desc",
                      warehouse_root: str | None = None) -> DataFrame:
     """Write the enriched commune table as JSON lines (nulls kept) and return the numbered objects."""

@@ -332,6 +332,11 @@ def bronze_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.landed_manifest(_ws(spark, source_dir).sources.read("landed_files"))
 
 
+def landed_file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digest, size and record count of every landed file, against the manifests stored beside them."""
+    return ingest.landed_file_status(_ws(spark, source_dir).sources.read("landing_objects"))
+
+
 def latest_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.latest_reports(_ws(spark, source_dir).sources.read("quality_reports"))
 

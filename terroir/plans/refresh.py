@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from terroir.operators import amenities, cubes, demographics, ingest, market, qu
 from terroir.sources import schemas as S
 from terroir.sources.tables import SourceTables
 from terroir.plans import sales_table
+from terroir.plans.release import KEYS
 from terroir.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,32 +41,67 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
-def gate_and_publish(wh: Warehouse, built: dict[str, DataFrame], checked_at: dt.datetime,
-                     min_rows: int | None = None, strict: bool = False, with_sales: bool = False) -> list[tuple[str, int]]:
-    """Stage every built table, gate those with a suite, publish all of them only if no critical rule failed.
+@dataclass(frozen=True)
+class Publication:
+    """What a run built, and whether its tables are now the published ones."""
+
+    built: dict[str, int]
+    apart: dict[str, int]
+    failed: list[str]
+
+    @property
+    def released(self) -> bool:
+        return not self.failed
+
+
+def required_columns(rules: list[quality.Rule]) -> list[str]:
+    """Columns that a suite wants complete."""
+    return [c for rule in rules if rule.type == "completeness" for c in rule.columns]
 
-    ``with_sales`` also holds the cleaned sales, from which they are built, to their suite.  Reports are stored
-    before ``strict`` fails the run.
+
+def publish_together(wh: Warehouse, built: dict[str, DataFrame], checked_at: dt.datetime,
+                     min_rows: int | None = None, with_sales: bool = False) -> Publication:
+    """Write all built tables as one version, gate those with a suite, and release it if no critical rule failed.
+
+    Rows that lack a key, or a value that a suite wants complete, are stored apart first: they are neither gated nor
+    published.  ``with_sales`` also holds the cleaned sales, from which the tables are built, to their suite.
     """
-    staged = {name: wh.stage(df, name) for name, df in built.items()}
-    counts = [(name, staged[name].count()) for name in built]
-    failures = []
-    gated = [(df, *GOLD_SUITES[name]) for name, df in staged.items() if name in GOLD_SUITES]
+    suites = {name: suite() if min_rows is None else suite(min_rows=min_rows) for name, (_, suite) in GOLD_SUITES.items()}
+    version = wh.releases.next_version()
+    staged, n_built, n_apart = {}, {}, {}
+    for name, df in built.items():
+        required = dict.fromkeys(KEYS[name] + required_columns(suites.get(name, [])))
+        staged[name] = wh.releases.stage(version, name, df, list(required))
+        n_apart[name] = wh.releases.read_entry(staged[name], apart=True).count()
+        n_built[name] = wh.releases.read_entry(staged[name]).count() + n_apart[name]
+    gated = [(wh.releases.read_entry(staged[name]), GOLD_SUITES[name][0], suites[name]) for name in built if name in GOLD_SUITES]
     if with_sales:
-        gated.insert(0, (wh.read_silver("dvf", S.SALES_SILVER), "dvf_silver", quality.sales_rules))
-    for df, dataset, suite in gated:
-        rules = suite() if min_rows is None else suite(min_rows=min_rows)
+        rules = quality.sales_rules() if min_rows is None else quality.sales_rules(min_rows)
+        incomplete = F.greatest(*[F.col(c).isNull() for c in required_columns(rules)])
+        sales_rows = wh.read_silver("dvf", S.SALES_SILVER)
+        sales_rows.filter(incomplete).write.mode("overwrite").parquet(wh.path("apart", "dvf"))
+        gated.insert(0, (sales_rows.filter(~incomplete), "dvf_silver", rules))
+    failed = []
+    for df, dataset, rules in gated:
         results = quality.evaluated(quality.evaluate(df, rules))
         wh.store_report(results, dataset, checked_at)
         if quality.critical_failures(results) > 0:
-            failures.append(dataset)
-    if failures:
-        if strict:
-            raise quality.QualityGateFailed(f"critical quality rules failed for {', '.join(failures)}; nothing published")
-        return counts
-    for name, df in staged.items():
-        wh.publish(df, name)
-    return counts
+            failed.append(dataset)
+    if not failed:
+        wh.releases.release(version, staged)
+        if wh.jdbc is not None:
+            for name in built:
+                wh.jdbc.publish(wh.releases.read(name), name)
+    return Publication(n_built, n_apart, failed)
+
+
+def gate_and_publish(wh: Warehouse, built: dict[str, DataFrame], checked_at: dt.datetime,
+                     min_rows: int | None = None, strict: bool = False, with_sales: bool = False) -> list[tuple[str, int]]:
+    """:func:`publish_together`, with the rows built per table as result; ``strict`` fails the run on a critical failure."""
+    done = publish_together(wh, built, checked_at, min_rows, with_sales)
+    if strict and done.failed:
+        raise quality.QualityGateFailed(f"critical quality rules failed for {', '.join(done.failed)}; nothing published")
+    return list(done.built.items())
 
 
 # ---- Silver steps -------------------------------------------------------------------------
@@ -179,11 +216,8 @@ def services_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def initial_load(wh: Warehouse, src: SourceTables, ingested_at: dt.datetime | None = None) -> None:
-    """First load: land every sale file, clean every file year and every cube vintage found in the sources."""
-    raw = src.read("property_mutations")
-    years = sorted(int(r["year"]) for r in raw.select("year").distinct().collect() if r["year"] is not None)
-    land_pending_sales(wh, src, years, None, ingested_at=ingested_at)
-    build_sales_silver(wh, years)
+    """First load: clean all raw sales and every cube vintage found in the sources."""
+    write_raw_sales_silver(wh, src.read("property_mutations"))
     build_cube_silvers(wh, src, None)
     build_stations_silver(wh, src)
     # Written last: a first load stopped midway is redone whole on the next run.

@@ -44,11 +44,20 @@ def from_files(keys: list[tuple[str, str]]) -> Column:
     return F.concat_ws("/", *FILE_KEY).isin([f"{year}/{departement}" for year, departement in keys])
 
 
-def replace_files(cleaned: DataFrame, path: str, replaced: Column | None = None) -> None:
+def _marked(rows: DataFrame, replaced: Column | DataFrame | None) -> DataFrame:
+    """``rows`` with a column ``_ours`` that says which of them are replaced."""
+    if isinstance(replaced, DataFrame):
+        rows = rows.join(replaced.select("id_mutation", F.lit(True).alias("_ours")), "id_mutation", "left")
+        return rows.withColumn("_ours", F.coalesce("_ours", F.lit(False)))
+    return rows.withColumn("_ours", F.lit(True) if replaced is None else F.coalesce(replaced, F.lit(False)))
+
+
+def replace_files(cleaned: DataFrame, path: str, replaced: Column | DataFrame | None = None) -> None:
     """Put ``cleaned`` in the place of all rows whose source file meets ``replaced`` (of all rows when None).
 
-    ``cleaned`` has the columns of the table and of the file key.  Rows of other files stay, partitions without
-    old or new rows of these files are not touched, and a partition left without rows reads as empty.
+    ``cleaned`` has the columns of the table and of the file key.  ``replaced`` may also be a table of distinct
+    ``id_mutation``; then the rows of these sales are replaced.  Other rows stay, partitions without old or new rows
+    are not touched, and a partition left without rows reads as empty.
     """
     spark = cleaned.sparkSession
     finish_replacement(spark, path)
@@ -58,13 +67,13 @@ def replace_files(cleaned: DataFrame, path: str, replaced: Column | None = None)
         return
     staged = f"{path}_pending/{uuid.uuid4().hex}"
     _write(new, staged)
-    ours = F.lit(True) if replaced is None else F.coalesce(replaced, F.lit(False))
     folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
     # one row per partition of the table: sale years times departments
-    held = {r.part: r.folder for r in _read(spark, path).filter(ours).select(_partition().alias("part"), folder).distinct().collect()}
+    placed = _marked(_read(spark, path).select("*", folder), replaced).filter("_ours")
+    held = {r.part: r.folder for r in placed.select(_partition().alias("part"), "folder").distinct().collect()}
     filled = {r.part for r in _read(spark, staged).select(_partition().alias("part")).distinct().collect()}
-    kept = _read(spark, path).filter(_partition().isin(sorted(filled | set(held))) & ~ours)
-    _write(kept, staged, "append")
+    kept = _marked(_read(spark, path).filter(_partition().isin(sorted(filled | set(held)))), replaced)
+    _write(kept.filter("not _ours"), staged, "append")
     filled = {r.part for r in _read(spark, staged).select(_partition().alias("part")).distinct().collect()}
     _note(spark, path, staged, [unquote(held[part]) for part in sorted(set(held) - filled)])
     finish_replacement(spark, path)

@@ -6,8 +6,8 @@ Layout under one root folder::
     bronze/_manifest/                           provenance of every landed file
     bronze/_contents/                           row count and checksum of each source file when landed
     silver/<table>/...                          cleaned tables, partition-level overwrite
-    staging/<table>/                            Gold tables as built by the last run
-    gold/<table>/                               published Gold tables (truncate and reload)
+    staging/<table>/                            exported tables as built by the last run
+    releases/<version>/<table>/                 published Gold tables, see :mod:`terroir.plans.release`
     _quality/<dataset>/run=<time>.json          stored quality reports
 
 Gold tables can instead be published to a database through JDBC: the table
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terroir.operators import quality
+from terroir.plans.release import Releases
 from terroir.session import path_exists
 from terroir.sources.bronze import file_manifest, sales_csv_scan
 from terroir.sources.schemas import LANDED_FILES, QUALITY_REPORTS
@@ -158,17 +159,14 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path("staging", table))
         return self.spark.read.schema(df.schema).parquet(self.path("staging", table))
 
-    def publish(self, staged: DataFrame, table: str) -> None:
-        """Truncate and reload one Gold table from its staged copy, keeping its definition."""
-        if self.jdbc is not None:
-            self.jdbc.publish(staged, table)
-        else:
-            staged.write.mode("overwrite").parquet(self.path("gold", table))
+    @property
+    def releases(self) -> Releases:
+        return Releases(self.spark, self.root)
 
     def read_gold(self, table: str) -> DataFrame:
         if self.jdbc is not None:
             return self.jdbc.read(self.spark, table)
-        return self.spark.read.parquet(self.path("gold", table))
+        return self.releases.read(table)
 
     # ---- quality ----
     def store_report(self, results: DataFrame, dataset: str, checked_at: dt.datetime) -> str:

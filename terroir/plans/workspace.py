@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terroir.plans.release import Releases
 from terroir.session import path_exists, shared_root
 from terroir.sources.tables import SourceTables
 
@@ -48,13 +49,14 @@ class Workspace:
     """Silver and Gold tables derived from the source tables in ``source_dir``."""
 
     _lock = threading.Lock()
-    _instances: dict[tuple[int, str, str], "Workspace"] = {}
+    _instances: dict[tuple[str, str, str], "Workspace"] = {}
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.sources = SourceTables(spark, self.source_dir)
-        digest = hashlib.sha1(f"{os.path.abspath(self.source_dir)}|{CODE_TAG}".encode()).hexdigest()[:16]
+        self.released = {} if version is None else Releases(spark, self.source_dir).tables()
+        digest = hashlib.sha1(f"{os.path.abspath(self.source_dir)}|{CODE_TAG}|{version}".encode()).hexdigest()[:16]
         app = spark.sparkContext.applicationId
         self.base = f"{(root or shared_root(spark))}/terroir/{app}/{digest}"
         self._tables: dict[str, DataFrame] = {}
@@ -63,12 +65,16 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> "Workspace":
-        """One workspace per session and source folder, so tables are shared across queries."""
-        key = (id(spark), source_dir.rstrip("/"), root or "")
+        """One workspace per application and source folder, so tables are shared across queries.
+
+        The source folder may be a warehouse with released tables; then these are served, always in their current version.
+        """
+        version = Releases(spark, source_dir).version()
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), f"{root or ''}#{version}")
         with cls._lock:
             ws = cls._instances.get(key)
             if ws is None:
-                ws = cls._instances[key] = cls(spark, source_dir, root)
+                ws = cls._instances[key] = cls(spark, source_dir, root, version)
             return ws
 
     def built(self, layer: str, name: str) -> bool:
@@ -87,6 +93,9 @@ class Workspace:
         with lock:
             if key in self._tables:
                 return self._tables[key]
+            if layer == "gold" and name in self.released:
+                self._tables[key] = Releases(self.spark, self.source_dir).read_entry(self.released[name])
+                return self._tables[key]
             path = self.path(layer, name)
             exists = _marker_exists(self.spark, path)
             df = build()

@@ -76,6 +76,12 @@ LANDED_FILES = T.StructType([
     T.StructField("record_count", T.LongType()),
 ])
 
+# One row per copy of a file that arrived in a landing folder.
+LANDING_OBJECTS = T.StructType([
+    T.StructField("object_key", _S), T.StructField("modified_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 CHECK_RESULT = T.StructType([
     T.StructField("name", _S), T.StructField("type", _S), T.StructField("severity", _S),
     T.StructField("passed", T.BooleanType()), T.StructField("observed", T.DoubleType()),
@@ -106,6 +112,7 @@ RAW_TABLES = {
     "station_traffic": STATION_TRAFFIC,
     "boundary_files": BOUNDARY_FILES,
     "landed_files": LANDED_FILES,
+    "landing_objects": LANDING_OBJECTS,
     "quality_reports": QUALITY_REPORTS,
     "buyer_profiles": BUYER_PROFILES,
 }
