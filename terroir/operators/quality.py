@@ -9,9 +9,11 @@ of rules.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import os
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terroir.functions.codes import CODE_PATTERN
@@ -38,6 +40,12 @@ class Rule:
         return self.columns[0]
 
 
+def read_rules(path: str) -> list[Rule]:
+    """Rules from a JSON file: a list of objects with the fields of :class:`Rule`."""
+    with open(path, encoding="utf-8") as file:
+        return [Rule(**{k: tuple(v) if isinstance(v, list) else v for k, v in rule.items()}) for rule in json.load(file)]
+
+
 KNOWN_TYPES = {"volume", "completeness", "range", "set", "regex", "uniqueness"}
 
 
@@ -104,8 +112,17 @@ def evaluate(df: DataFrame, rules: list[Rule]) -> DataFrame:
             else:
                 observed = pct(F.col(f"_m{i}"))
             passed = observed <= threshold
-        detail = (F.lit(f"unknown rule type: {r.type}") if r.type not in KNOWN_TYPES
-                  else F.concat(observed.cast("string"), F.lit(" vs "), threshold.cast("string")))
+        if r.type == "completeness":
+            detail = F.lit(r.columns[0])
+            for j in range(1, len(r.columns)):
+                worse = F.lit(True)
+                for k in range(j):
+                    worse &= F.col(f"_m{i}_{j}") > F.col(f"_m{i}_{k}")
+                detail = F.when(worse, F.lit(r.columns[j])).otherwise(detail)
+        elif r.type in KNOWN_TYPES:
+            detail = F.concat(observed.cast("string"), F.lit(" vs "), threshold.cast("string"))
+        else:
+            detail = F.lit(f"unknown rule type: {r.type}")
         rows.append(F.struct(
             F.lit(i + 1).alias("rule_order"), F.lit(r.name).alias("name"), F.lit(r.type).alias("type"),
             severity.alias("severity"), passed.alias("passed"), observed.cast("double").alias("observed"),
@@ -201,21 +218,37 @@ def run_summaries(reports: DataFrame) -> DataFrame:
     )
 
 
+def verdict_changes(reports: DataFrame) -> DataFrame:
+    """Every report in which a rule began to fail (``regressed``) or passed again (``recovered``).
+
+    A report is compared with the last earlier one of its dataset that holds the rule.  A few rules hold the whole
+    history, so rows are compared within a month first; only the last row of each month is carried to the next.
+    """
+    runs = reports.dropDuplicates(["object_key"]).select(
+        _dataset_key(F.col("dataset")).alias("dataset"), "object_key", "checked_at", F.explode("checks").alias("c"))
+    held = runs.filter("c.name is not null and c.passed is not null").groupBy("dataset", F.col("c.name").alias("name"), "checked_at", "object_key")
+    held = held.agg(F.min("c.passed").alias("passed")).withColumn("month", F.date_trunc("month", "checked_at"))
+    rule, order = ["dataset", "name"], ["checked_at", "object_key"]
+    state = F.struct("passed", "checked_at")
+    within = held.withColumn("before", F.lag(state).over(Window.partitionBy(*rule, "month").orderBy(*order)))
+    last = held.groupBy(*rule, "month").agg(F.max_by(state, F.struct(*order)).alias("last"))
+    carried = last.select(*rule, "month", F.lag("last").over(Window.partitionBy(*rule).orderBy("month")).alias("carried"))
+    joined = within.join(carried, [*rule, "month"]).withColumn("before", F.coalesce("before", "carried"))
+    change = F.when(F.col("passed"), "recovered").otherwise("regressed")
+    return joined.filter("before.passed <> passed").select(
+        *rule, "object_key", "checked_at", F.col("before.checked_at").alias("previous_checked_at"), change.alias("change"))
+
+
 # ---- shipped rule suites -------------------------------------------------------------------
 
 
-def sales_rules(min_rows: int = 1000) -> list[Rule]:
-    """The seven rules of the cleaned sales table."""
-    return [
-        Rule("not_empty", "volume", min_rows=min_rows),
-        Rule("core_columns_complete", "completeness", ("code_commune", "date_mutation", "type_local",
-                                                       "surface_reelle_bati", "valeur_fonciere", "prix_m2")),
-        Rule("prix_m2_in_range", "range", ("prix_m2",), min=500, max=20000),
-        Rule("surface_positive", "range", ("surface_reelle_bati",), min=9),
-        Rule("code_commune_format", "regex", ("code_commune",), pattern=CODE_PATTERN),
-        Rule("type_local_allowed", "set", ("type_local",), allowed=("Maison", "Appartement")),
-        Rule("mutation_unique", "uniqueness", ("id_mutation",), severity="warning", threshold=1.0),
-    ]
+SALES_RULES = os.path.join(os.path.dirname(__file__), "sales_rules.json")
+
+
+def sales_rules(min_rows: int | None = None) -> list[Rule]:
+    """The seven rules of the cleaned sales table, from ``SALES_RULES``; ``min_rows`` overrides the volume minimum there."""
+    rules = read_rules(SALES_RULES)
+    return rules if min_rows is None else [replace(r, min_rows=min_rows) if r.type == "volume" else r for r in rules]
 
 
 def city_metrics_rules(min_rows: int = 30000) -> list[Rule]:

@@ -86,7 +86,7 @@ def national_headline(enriched: DataFrame, skip_null_weights: bool = False) -> D
     """
     snw = skip_null_weights
     head = enriched.agg(
-        F.max("year").cast("smallint").alias("year"),
+        *[F.max(c).cast("smallint").alias(c) for c in ("year", "insee_ref_year", "revenu_ref_year")],
         F.sum("population").cast("long").alias("population"),
         F.round(weighted_mean("revenu_median", "population", 2, snw), 0).cast("double").alias("revenu_median"),
         _wm("prix_m2_median", "nb_transactions", 1, skip_null_weights=snw).alias("prix_m2_median"),
@@ -114,16 +114,19 @@ def national_headline(enriched: DataFrame, skip_null_weights: bool = False) -> D
     def mode(attr: str):
         return modes.getField(attr)
 
+    def unset(name: str, kind: str = "string"):
+        """What only a single commune has."""
+        return F.lit(None).cast(kind).alias(name)
+
     return head.select(
-        F.lit("FR").alias("code_commune"),
-        "year",
-        F.lit("France entière").alias("nom_commune"),
-        "population", "revenu_median", "prix_m2_median", "prix_m2_mean", "surface_median", "nb_transactions",
-        "affordability_years", "m2_par_an",
+        F.lit("FR").alias("code_commune"), "year", F.lit("France entière").alias("nom_commune"),
+        F.lit("FR").alias("code_departement"), unset("region"), "population", "insee_ref_year", unset("type_commune"),
+        "revenu_median", "revenu_ref_year", "affordability_years", "m2_par_an",
         mode("affordability_class").alias("affordability_class"),
-        "nb_gares",
-        mode("desserte_class").alias("desserte_class"),
-        mode("niveau_equipement").alias("niveau_equipement"),
+        "prix_m2_median", "prix_m2_mean", "surface_median", "nb_transactions",
+        unset("longitude", "double"), unset("latitude", "double"), "nb_gares",
+        unset("distance_gare_km", "double"), unset("gare_proche_nom"),
+        mode("desserte_class").alias("desserte_class"), mode("niveau_equipement").alias("niveau_equipement"),
         "nb_total_equipements", "nb_sante", "nb_commerces", "nb_enseignement", "nb_supermarche",
         "pct_moins25", "pct_25_64", "pct_65plus",
     )
@@ -252,6 +255,13 @@ def district_listing(district_metrics: DataFrame, departement: str | None = None
                       "prix_m2_median", "nb_transactions", "population", "affordability_years", "revenu_median")
 
 
+def district_search(district_metrics: DataFrame, query: str, k: int = 8) -> DataFrame:
+    """The first ``k`` districts at their latest year whose name contains ``query``; case doesn't matter, accents do."""
+    found = latest_districts(district_metrics).filter(F.col("nom_arrondissement").ilike(f"%{query}%"))
+    best = top_k(found, [F.col("prix_m2_median").desc_nulls_last(), F.col("code_arrondissement").asc()], k)
+    return best.select("position", "code_arrondissement", "nom_arrondissement", "code_commune_parent", "prix_m2_median")
+
+
 def station_listing(stations: DataFrame, code_commune: str | None = None, departement: str | None = None,
                     page: int = 1, size: int = 200) -> DataFrame:
     size = min(int(size), 2000)

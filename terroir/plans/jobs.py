@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators import cubes, quality
+from terroir.operators import cubes, quality, retention
 from terroir.plans import landed_statistics, layers, refresh
 from terroir.plans.warehouse import Warehouse
 from terroir.plans.workspace import CODE_TAG, Workspace
@@ -140,6 +140,21 @@ def landed_sales_refresh(spark: SparkSession, source_dir: str, warehouse_root: s
     return refresh_landed_sales(spark, SourceTables(spark, source_dir).path("landing_objects"), f"{root}/landed_sales").sales()
 
 
+def retention_purge(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 1),
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Write the file manifest and the report table without what is past its keeping time, and return that.
+
+    The two tables go to ``retention`` in the warehouse, which can be the source folder of the next run.
+    """
+    wh, src = _warehouse(spark, source_dir, warehouse_root)
+    landed, reports = src.read("landed_files"), src.read("quality_reports")
+    due = wh.stage(retention.due_objects(landed, reports, as_of), "retention_due")
+    for name, table, key, layer in (("landed_files", landed, "uri", "bronze"), ("quality_reports", reports, "object_key", "quality_reports")):
+        gone = due.filter(F.col("layer") == layer).select(F.col("object_key").alias(key))
+        table.join(gone, key, "left_anti").select(*table.columns).write.mode("overwrite").parquet(wh.path("retention", f"{name}.parquet"))
+    return due
+
+
 def _landed_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None) -> Warehouse:
     """A warehouse with the statistics of the landing folder, apart from tables cleaned from other sources."""
     wh = Warehouse(spark, f"{warehouse_root or default_warehouse(spark, source_dir)}/landed")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators import cubes, ingest, maps, market, narrative, quality, scoring, serving, trends
+from terroir.operators import cubes, ingest, maps, market, narrative, profiles, quality, reconciliation, scoring, serving, trends
 from terroir.operators.scoring import DEFAULT_PROFILE
 from terroir.plans import layers
 from terroir.plans.workspace import Workspace
@@ -349,15 +349,37 @@ def quality_checks(spark: SparkSession, source_dir: str, rules: list[quality.Rul
     """The cleaned sales table against a rule list (the shipped sales rules by default)."""
     table = layers.sales_silver(_ws(spark, source_dir))
     results = quality.evaluate(table, rules if rules is not None else quality.sales_rules())
-    return results.select("rule_order", "name", "type", "severity", "passed", "observed", "threshold", "status")
+    return results.select("rule_order", "name", "type", "severity", "passed", "observed", "threshold", "detail", "status")
+
+
+def quality_regressions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored report in which a quality rule began to fail or passed again."""
+    return quality.verdict_changes(_ws(spark, source_dir).sources.read("quality_reports"))
+
+
+def code_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commune codes of each source that the registry doesn't know, with the entries they cost."""
+    read = _ws(spark, source_dir).sources.read
+    cube_tables = {name: read(name) for name in ("census_cubes", "income_cubes", "amenity_cubes")}
+    return reconciliation.unknown_codes(read("commune_registry"), read("property_mutations"), cube_tables,
+                                        read("station_records"), read("boundary_files"))
+
+
+def profile_map_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every stored buyer profile, the map's colour band of every commune and whether it meets the criteria."""
+    ws = _ws(spark, source_dir)
+    return profiles.map_bands(layers.enriched_cities(ws), ws.sources.read("buyer_profiles"))
+
+
+def district_name_search(spark: SparkSession, source_dir: str, q: str = "lyon") -> DataFrame:
+    """The first eight city districts whose name contains the typed text, dearest first."""
+    return serving.district_search(layers.district_metrics(_ws(spark, source_dir)), q)
 
 
 def profile_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every stored buyer profile: its twelve best passing communes and how many pass."""
-    from terroir.operators.profiles import profile_recommendations as recommend
-
     ws = _ws(spark, source_dir)
-    return recommend(layers.enriched_cities(ws), ws.sources.read("buyer_profiles"))
+    return profiles.recommendations(layers.enriched_cities(ws), ws.sources.read("buyer_profiles"))
 
 
 def sales_cleaning_yield(spark: SparkSession, source_dir: str) -> DataFrame:

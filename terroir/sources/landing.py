@@ -28,14 +28,38 @@ SALE_ID = "id_mutation"
 _ROWS = 20_000
 
 
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from pyarrow.fs import FileSystem
+
+    for batch in batches:
+        contents = []
+        for uri in batch.column(0).to_pylist():
+            scheme, _, rest = uri.partition(":")
+            system, path = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{rest.removeprefix('//')}")
+            with system.open_input_file(path) as file:
+                contents.append(file.read())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(contents, pa.binary())], [*batch.schema.names, "content"])
+
+
 def landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """All files under a folder, each by its path below that folder."""
+    """All files under a folder, each by its path below that folder.
+
+    Spark's readers pass over empty files and over names that begin with an underscore, as the manifests' names do.  These
+    few small files are listed first and opened in the tasks.
+    """
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    root = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(jvm_path).toString()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select(
-        F.expr(f"substring(path, {len(root) + 2})").alias("object_key"), F.col("modificationTime").alias("modified_at"), "content"
-    )
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hidden, entries = [], fs.listFiles(jvm_path, True)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.getPath().getName().startswith("_") or not entry.getLen():
+            hidden.append((entry.getPath().toString(), entry.getModificationTime()))
+    notes = spark.createDataFrame(hidden, "path string, millis long").select("path", F.timestamp_millis("millis").alias("modified_at"))
+    notes = notes.mapInArrow(_read_files, "path string, modified_at timestamp, content binary")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).filter("length > 0")
+    files = files.select("path", F.col("modificationTime").alias("modified_at"), "content").union(notes)
+    root = fs.makeQualified(jvm_path).toString()
+    return files.select(F.expr(f"substring(path, {len(root) + 2})").alias("object_key"), "modified_at", "content")
 
 
 def copy_order(content: str = "content") -> Column:

@@ -92,7 +92,7 @@ def test_monthly_refresh_is_rerun_safe_and_gates_before_publishing(spark, small,
     assert sorted(wh.read_silver("dvf", S.SALES_SILVER).collect()) == sorted(snapshot)
     assert sorted(snapshot) == sorted(clean_sales(src.read("property_mutations")).collect())
     # the shipped volume minimums exceed this data: gates fail and nothing is published
-    assert not wh.has("gold", "city_metrics")
+    assert "city_metrics" not in wh.releases.tables()
     reports = wh.reports()
     assert reports.filter(F.col("dataset") == "gold_city_metrics").count() >= 1
 
@@ -104,7 +104,7 @@ def test_refresh_publishes_when_gates_pass(spark, small, tmp_path):
     src = SourceTables(spark, folder)
     refresh.initial_load(wh, src, ingested_at=STAMP)
     counts = dict(refresh.gate_and_publish(wh, refresh.housing_tables(wh), STAMP, min_rows=1))
-    assert wh.has("gold", "city_metrics")
+    assert "city_metrics" in wh.releases.tables()
     assert wh.read_gold("city_metrics").count() == counts["city_metrics"]
     assert wh.read_gold("commune_profile").count() == counts["commune_profile"]
 
