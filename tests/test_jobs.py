@@ -133,10 +133,11 @@ def test_gold_refresh_after_single_vintage_silver_jobs_uses_every_vintage(spark,
     root = str(tmp_path / "lake")
     jobs.census_population_silver(spark, small, warehouse_root=root).count()
     jobs.income_silver(spark, small, warehouse_root=root).count()
-    jobs.housing_gold_refresh(spark, small, warehouse_root=root, checked_at=STAMP).collect()
-    staged = spark.read.parquet(Warehouse(spark, root).path("staging", "city_metrics"))
+    jobs.housing_gold_refresh(spark, small, warehouse_root=root, checked_at=STAMP, min_rows=1).collect()
+    releases = Warehouse(spark, root).releases
+    built = releases.read("city_metrics").union(releases.read("city_metrics", apart=True))
     want = queries.city_metrics(spark, small)
-    assert staged.exceptAll(want).count() == 0 and want.exceptAll(staged).count() == 0
+    assert built.exceptAll(want).count() == 0 and want.exceptAll(built).count() == 0
 
 
 def test_monthly_run_reports_the_per_table_row_counts(spark, small, tmp_path):
