@@ -18,6 +18,8 @@ from terroir.plans import landed_statistics, layers, refresh
 from terroir.plans.warehouse import Warehouse
 from terroir.plans.workspace import CODE_TAG, Workspace
 from terroir.session import shared_root
+from terroir.sources.declared import SourceSpec, declared_source
+from terroir.sources.schemas import SALES_SILVER
 from terroir.sources.tables import SourceTables
 from terroir.streaming.landed_sales import refresh_landed_sales
 
@@ -79,13 +81,19 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, year: int = 2024,
 
 
 def sales_quality_gate(spark: SparkSession, source_dir: str, min_rows: int = 1000, fail_on_critical: bool = False,
-                       warehouse_root: str | None = None, checked_at: dt.datetime | None = None) -> DataFrame:
+                       warehouse_root: str | None = None, checked_at: dt.datetime | None = None,
+                       source: SourceSpec | None = None) -> DataFrame:
     """The seven shipped rules on the cleaned sales table, in one pass; the report is stored as JSON.
 
+    ``source`` declares where that table is, by default the cleaned sales of ``source_dir`` in Parquet.
     With ``fail_on_critical`` the run raises :class:`QualityGateFailed` on a
     critical failure (as the refresh jobs do before publishing).
     """
-    table = layers.sales_silver(Workspace.of(spark, source_dir))
+    if source is None:
+        ws = Workspace.of(spark, source_dir)
+        layers.sales_silver(ws)
+        source = SourceSpec(path=ws.path("silver", "dvf"), schema=SALES_SILVER)
+    table = declared_source(spark, source)
     results = quality.evaluated(quality.evaluate(table, quality.sales_rules(min_rows)))
     wh = Warehouse(spark, warehouse_root or default_warehouse(spark, source_dir))
     wh.store_report(results, "dvf_silver", checked_at or refresh._now())
@@ -232,8 +240,6 @@ def sales_silver_build(spark: SparkSession, source_dir: str, warehouse_root: str
     Only the partitions written are replaced, so a rerun is idempotent;
     input and output row counts are observed during the write and logged.
     """
-    from terroir.sources.schemas import SALES_SILVER
-
     wh, src = _warehouse(spark, source_dir, warehouse_root)
     refresh.write_raw_sales_silver(wh, src.read("property_mutations"))
     return wh.read_silver("dvf", SALES_SILVER)

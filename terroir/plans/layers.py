@@ -132,5 +132,5 @@ def enriched_cities(ws: Workspace) -> DataFrame:
         "gold", "enriched_cities",
         lambda: serving.enriched_cities(
             city_metrics(ws), commune_transport(ws), commune_equipment(ws), demographic_profile(ws)
-        ).sortWithinPartitions("code_commune"),
+        ).orderBy("code_commune"),  # by ranges: the files' codes don't overlap
     )

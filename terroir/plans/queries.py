@@ -8,10 +8,14 @@ calling the operators directly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators import cubes, ingest, maps, market, narrative, profiles, quality, reconciliation, scoring, serving, trends
+from terroir.operators import (
+    catalogue, corrections, cubes, ingest, maps, market, narrative, profiles, quality, reconciliation, scoring, serving, transport, trends,
+)
 from terroir.operators.scoring import DEFAULT_PROFILE
 from terroir.plans import layers
 from terroir.plans.workspace import Workspace
@@ -365,6 +369,25 @@ def code_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                                         read("station_records"), read("boundary_files"))
 
 
+def sale_file_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales that each corrected copy of a landed sale file added, withdrew or changed."""
+    return corrections.sale_file_changes(_ws(spark, source_dir).sources.read("landing_objects"))
+
+
+def station_price_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and median unit price within 1, 3 and 10 km of every station."""
+    ws = _ws(spark, source_dir)
+    return transport.station_price_rings(layers.station_table(ws), layers.sales_silver(ws))
+
+
+def published_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls, distinct values, ranges and text lengths of every column of the published tables."""
+    tables = [city_metrics, district_metrics, monthly_price_trend, price_by_type, demographic_profile, station_table,
+              commune_transport, commune_equipment]
+    profiled = [catalogue.column_profile(table(spark, source_dir), table.__name__) for table in tables]
+    return reduce(DataFrame.unionByName, profiled)
+
+
 def profile_map_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every stored buyer profile, the map's colour band of every commune and whether it meets the criteria."""
     ws = _ws(spark, source_dir)

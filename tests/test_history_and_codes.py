@@ -6,7 +6,7 @@ import json
 import numpy as np
 import pytest
 
-from terroir.operators import profiles, quality, reconciliation, retention, scoring
+from terroir.operators import catalogue, profiles, quality, reconciliation, retention, scoring, transport
 from terroir.plans import jobs
 from terroir.sources import schemas as S
 
@@ -103,3 +103,34 @@ def test_completeness_names_the_emptiest_column(spark):
     table = spark.createDataFrame([(None, None, 1), ("a", None, None), ("b", "c", None)], "x string, y string, z int")
     rules = [quality.Rule("r", "completeness", ("x", "y", "z")), quality.Rule("r", "completeness", ("x",)), quality.Rule("r", "odd")]
     assert [r.detail for r in quality.evaluate(table, rules).orderBy("rule_order").collect()] == ["y", "x", "unknown rule type: odd"]
+
+
+def test_price_rings_equal_all_distances(spark):
+    dice = np.random.default_rng(6)
+    places = lambda n: [(float(48 + dice.normal() * 0.08), float(2 + dice.normal() * 0.1)) for _ in range(n)]
+    stations = [(f"s{i}", *p) for i, p in enumerate(places(12))] + [("edge", 0.0, 179.99), ("none", None, 1.0)]
+    sales = [(*p, float(1000 + i)) for i, p in enumerate(places(500))] + [(0.0, -179.99, 5.0), (None, 2.0, 9.0)]
+    found = transport.station_price_rings(spark.createDataFrame(stations, "code_uic string, latitude double, longitude double"),
+                                          spark.createDataFrame(sales, "latitude double, longitude double, prix_m2 double")).collect()
+
+    def km(a, b, c, d):
+        a, b, c, d = map(np.radians, (a, b, c, d))
+        return 6371 * 2 * np.arcsin(np.sqrt(np.sin((c - a) / 2) ** 2 + np.cos(a) * np.cos(c) * np.sin((d - b) / 2) ** 2))
+
+    expected = {}
+    for code, lat, lon in stations[:-1]:
+        near = [(km(lat, lon, a, b), price) for a, b, price in sales[:-1]]
+        for low, high in ((-1, 1), (1, 3), (3, 10)):
+            own = sorted(price for d, price in near if low < d <= high)
+            expected[code, high] = (len(own), own[(len(own) - 1) // 2] if own else None)
+    assert {(r.code_uic, r.ring_km): (r.nb_transactions, r.prix_m2_median) for r in found} == expected
+    for r in found:
+        outer = expected[r.code_uic, 10][1]
+        assert r.premium_pct == (None if r.prix_m2_median is None or outer is None else pytest.approx(100 * (r.prix_m2_median / outer - 1)))
+
+
+def test_column_profile(spark):
+    table = spark.createDataFrame([("é", 1, None), ("E ", -3, None), (None, 1, None)], "t string, n int, d date")
+    found = {r.column_name: tuple(r)[2:] for r in catalogue.column_profile(table, "x").collect()}
+    assert found == {"t": (3, 1, 2, None, None, None, 1, 2), "n": (3, 0, 2, -3.0, 1.0, -1 / 3, None, None), "d": (3, 3, 0, None, None, None, None, None)}
+    assert [tuple(r)[2:5] for r in catalogue.column_profile(table.limit(0), "x").collect()] == [(0, 0, 0)] * 3

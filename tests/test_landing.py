@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from terroir.operators.corrections import sale_file_changes
 from terroir.operators.ingest import landed_file_status
 from terroir.operators.sales import clean_sales
 from terroir.plans import jobs, landed_statistics, queries
@@ -178,3 +179,13 @@ def test_release_from_the_landing_folder_is_served(spark, data_root, tmp_path):
     cleaned = spark.read.schema(S.SALES_SILVER).parquet(f"{root}/landed/silver/dvf")
     assert Warehouse(spark, f"{root}/landed").read_gold("city_price_trend").agg(F.sum("nb_transactions")).first()[0] == cleaned.filter(
         "code_commune is not null and year is not null").count()
+
+
+def test_changes_of_corrected_files(spark):
+    key = "dvf/year=2023/departement=44/44.csv.gz"
+    first = packed(sale("a"), sale("b"), sale("c"), sale("d"), sale("d"))
+    second = packed(sale("b", value=300000), sale("c"), sale("d", "2023-06-01"), sale("e"))
+    rows = [(key, at(1), first), (key, at(1), first), (key, at(3), second), (key, at(2), first[:50]), (key, at(5), packed()), (key + "x", at(1), second)]
+    found = {(r.modified_at.day, r.id_mutation, r.change, r.old_value, r.new_value) for r in sale_file_changes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {(3, "a", "withdrawn", 2e5, None), (3, "b", "changed", 2e5, 3e5), (3, "d", "added", None, 2e5), (3, "e", "added", None, 2e5)} | {
+        (5, i, "withdrawn", v, None) for i, v in (("b", 3e5), ("c", 2e5), ("d", 2e5), ("e", 2e5))}
