@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terroir.llm import mixing, near_dedup, packing, pii, toxicity
 from terroir.llm.queries import tokenizer_json
-from terroir.llm.tables import read, saved
+from terroir.llm.tables import read, saved, unused_name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,10 +20,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies: that with the smallest id."""
-    gone = near_dedup.near_copies(docs).filter("not kept").select("doc_id")
+    """One row of each group of near-copies, repeated rows included.
+
+    Rows get a number of their own in a written table, so they may share a ``doc_id`` or have none.  Texts without words
+    all stay.
+    """
+    row = unused_name(docs, "row")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    gone = near_dedup.near_copies(rows.select(F.col(row).alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias(row))
     gone = F.broadcast(gone) if gone.count() <= near_dedup.BROADCAST_IDS else gone
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm import words
-from terroir.llm.tables import saved
+from terroir.llm.tables import saved, unused_name
 
 #: Kinds of spans in the order in which spans with one start are listed; ``id`` are those that only their context shows.
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -147,9 +147,10 @@ def mask(docs: DataFrame) -> DataFrame:
     Overlapping spans become one mark, of the kind that starts first.  All other columns and rows stay as they are,
     and a null text stays null.
     """
-    key = F.xxhash64("text", F.length("text"))
+    key, spans = F.xxhash64("text", F.length("text")), unused_name(docs, "_spans")
+    name = unused_name(docs, "_key")
     texts = docs.select(key.alias("doc_id"), "text")
-    found = find_personal_data(texts).filter(F.size("spans") > 0).groupBy("doc_id").agg(F.min("spans").alias("_spans"))
+    found = find_personal_data(texts).filter(F.size("spans") > 0).groupBy("doc_id").agg(F.min("spans").alias(spans))
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
 
     def step(state: Column, span: Column) -> Column:
@@ -160,6 +161,6 @@ def mask(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
     rest = F.length("text").cast("long")
-    masked = F.aggregate("_spans", start, step, lambda s: F.concat(s["done"], F.substr("text", s["at"] + 1, rest)))
-    joined = docs.withColumn("_key", key).join(found.withColumnRenamed("doc_id", "_key"), "_key", "left")
+    masked = F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.substr("text", s["at"] + 1, rest)))
+    joined = docs.withColumn(name, key).join(found.withColumnRenamed("doc_id", name), name, "left")
     return joined.withColumn("text", F.coalesce(masked, "text")).select(*docs.columns)

@@ -16,6 +16,14 @@ def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the cluster's shared folder and read it back.
 
