@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators import (
-    catalogue, corrections, cubes, ingest, maps, market, narrative, profiles, quality, reconciliation, scoring, serving, transport, trends,
+    catalogue, comparables, corrections, cubes, ingest, locations, maps, market, narrative, price_index, price_model, profiles, quality,
+    reconciliation, scoring, serving, transport, trends,
 )
 from terroir.operators.scoring import DEFAULT_PROFILE
 from terroir.plans import layers
@@ -380,6 +381,27 @@ def station_price_rings(spark: SparkSession, source_dir: str) -> DataFrame:
     return transport.station_price_rings(layers.station_table(ws), layers.sales_silver(ws))
 
 
+def comparable_sales(spark: SparkSession, source_dir: str, nearest: int = 10, days: int = 365, max_km: float = 5.0) -> DataFrame:
+    """Every sale against the nearest sales of its dwelling type in the year before."""
+    return comparables.comparable_sales(layers.sales_silver(_ws(spark, source_dir)), nearest, days, max_km)
+
+
+def mix_adjusted_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly price index per department and nationwide, over the communes and types sold in both quarters."""
+    return price_index.mix_adjusted_index(layers.sales_silver(_ws(spark, source_dir)))
+
+
+def dwelling_price_model(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Unit prices of a year's sales as estimated from the sales before it, beside the prices paid."""
+    return price_model.estimate_unit_prices(layers.sales_silver(_ws(spark, source_dir)), year)
+
+
+def sale_location_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each sale lies in the commune it is filed under, and where it lies otherwise."""
+    ws = _ws(spark, source_dir)
+    return locations.locate_sales(layers.sales_silver(ws), ws.sources.read("boundary_files"))
+
+
 def published_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, distinct values, ranges and text lengths of every column of the published tables."""
     tables = [city_metrics, district_metrics, monthly_price_trend, price_by_type, demographic_profile, station_table,
