@@ -59,7 +59,8 @@ def score(docs: DataFrame, frequent: int = VOCABULARY) -> DataFrame:
     they do not have the pair, ``BACKOFF`` times the share of the word among all words.  Pairs are counted over all of
     ``docs``, less the document's own uses, so no text vouches for itself; exact copies vouch for each other.  Higher
     scores mean more ordinary text.  A null, empty or blank text has no words and a null score.  ``docs`` needs
-    ``doc_id``, which names one row, and ``text``; rows without a ``doc_id`` are left out.
+    ``doc_id`` and ``text``.  Rows that share a ``doc_id`` get one score for all their words and vouch for each other as
+    copies do; rows without a ``doc_id`` are left out.
 
     Every word has its own count.  Those of fewer than ``frequent`` words are at hand in each task, which keeps the
     words and pairs that most texts share out of the joins; rarer words are found by their hashes.
@@ -144,6 +145,7 @@ def score(docs: DataFrame, frequent: int = VOCABULARY) -> DataFrame:
     used = docs.mapInArrow(lambda b: uses_by_text(b, True), "doc_id long, pair long, n long")
     own = F.coalesce(F.log(F.col("total") - F.col("n")), F.lit(0.0))
     seen = used.join(values, "pair").groupBy("doc_id").agg(F.sum(F.col("n") * (own + F.col("gain"))).alias("seen"))
-    texts = docs.mapInArrow(alone, "doc_id long, n_words long, alone double").join(seen, "doc_id", "left")
+    texts = docs.mapInArrow(alone, "doc_id long, n_words long, alone double").groupBy("doc_id")
+    texts = texts.agg(F.sum("n_words").alias("n_words"), F.sum("alone").alias("alone")).join(seen, "doc_id", "left")
     total = F.col("alone") + F.coalesce("seen", F.lit(0.0))
     return texts.select("doc_id", "n_words", F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("score"))

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terroir.llm.tables import unused_name
+
 #: Source tables up to this many rows are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 
@@ -71,11 +73,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
     same rows again.  All columns stay as they are.  A null source is a source of its own (with ``weights`` it has
     none), null and empty texts count as one character, and repeated rows share one draw.
     """
-    rates = repetition_rates(docs, weights, exponent).toDF("_source", "_rate")
+    source, rate, text, count, copy, order = (unused_name(docs, name) for name in ("_source", "_rate", "_text", "_count", "_copy", "_order"))
+    rates = repetition_rates(docs, weights, exponent).toDF(source, rate)
     rates = F.broadcast(rates) if rates.count() <= BROADCAST_SOURCES else rates
-    count = poisson_count(F.col("_rate"), _uniform(F.col("doc_id"), F.xxhash64("text"), F.lit(seed)))
-    drawn = docs.join(rates, docs["source"].eqNullSafe(rates["_source"])).withColumn("_count", count).filter("_count > 0")
-    copies = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_count"))))
-    copies = copies.withColumn("_order", F.xxhash64("doc_id", "_copy", F.lit(math.pi), F.lit(seed)))
+    drawn = docs.join(rates, docs["source"].eqNullSafe(rates[source])).withColumn(text, F.xxhash64("text"))
+    drawn = drawn.withColumn(count, poisson_count(F.col(rate), _uniform(F.col("doc_id"), F.col(text), F.lit(seed)))).filter(F.col(count) > 0)
+    copies = drawn.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(count))))
+    # the text takes part, so that rows without an id spread as well
+    copies = copies.withColumn(order, F.xxhash64("doc_id", text, copy, F.lit(math.pi), F.lit(seed)))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copies.repartition(parts, "_order").sortWithinPartitions("_order").select(*[docs[c] for c in docs.columns])
+    return copies.repartition(parts, order).sortWithinPartitions(order).select(*[docs[c] for c in docs.columns])

@@ -178,3 +178,19 @@ def test_signatures_estimate_the_likeness_of_sets():
         a, b = near_dedup.super_minhash(sets, np.array([0, 100, 200]))
         errors.append((a == b).mean() - 80 / 120)
     assert abs(np.mean(errors)) < 0.03
+
+
+def test_rows_that_share_an_id_get_one_language_model_score(spark):
+    rows = [(1, "a b c a b"), (1, "a b c a b"), (2, "a b d"), (3, "c d a"), (3, "b a")]
+    scored = backoff_lm.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words) for r in scored) == [(1, 10), (2, 3), (3, 5)] and all(r.score < 0 for r in scored)
+
+
+def test_mixing_keeps_columns_of_any_name_and_spreads_rows_without_an_id(spark):
+    names = ["_source", "_rate", "_text", "_count", "_copy", "_order"]
+    rows = [(None, f"text {i}", "s", *range(len(names))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    mixed = mixing.mix_sources(table)
+    assert mixed.columns == table.columns and {tuple(r) for r in mixed.select(names).distinct().collect()} == {tuple(range(len(names)))}
+    sizes = [r["count"] for r in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert 300 < sum(sizes) < 500 and max(sizes) < sum(sizes) / 2
