@@ -53,6 +53,12 @@ def test_comparables_equal_a_search_of_all_sales(spark, nearest, days, max_km):
         assert got.gap_pct == (None if expected is None else pytest.approx(100 * (r[8] - expected) / expected))
 
 
+def test_sales_beyond_the_own_radius_are_dropped_while_joining(spark):
+    found = comparables.comparable_sales(spark.createDataFrame(made_up_sales(5, 1), SALE))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join Inner" in line and "POWER(2.0" in line for line in plan.splitlines())
+
+
 def test_index_compares_strata_sold_in_both_quarters(spark):
     rows = [r for r in made_up_sales(150, 2, days=1000) if r[1] is None or r[1].month < 7 or r[3] == "d0"]
     found = {(r.code_departement, r.quarter_start): tuple(r)[2:] for r in price_index.mix_adjusted_index(spark.createDataFrame(rows, SALE)).collect()}
