@@ -99,6 +99,19 @@ def test_profiles_equal_one_profile_at_a_time(spark, communes):
         assert own == [(p, r.code_commune, r.score, len(passing)) for p, r in enumerate(passing[:12], 1)]
 
 
+@pytest.fixture(scope="module")
+def one_profile(spark):
+    wish = dict(profile_id=1, weight_budget=60, weight_transport=50, weight_services=40, weight_youth=30)
+    return spark.createDataFrame([wish], S.BUYER_PROFILES)
+
+
+def test_labels_are_looked_up_before_communes_meet_profiles(communes, one_profile):
+    plan = profiles.map_bands(communes, one_profile)._jdf.queryExecution().optimizedPlan().toString()
+    per_pair, _, per_row = plan.partition("Join Inner")
+    assert "array_position" in per_row and "array_position" not in per_pair
+    assert "Hub majeur" in per_row and "Hub majeur" not in per_pair
+
+
 def test_completeness_names_the_emptiest_column(spark):
     table = spark.createDataFrame([(None, None, 1), ("a", None, None), ("b", "c", None)], "x string, y string, z int")
     rules = [quality.Rule("r", "completeness", ("x", "y", "z")), quality.Rule("r", "completeness", ("x",)), quality.Rule("r", "odd")]
