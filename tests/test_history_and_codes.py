@@ -112,6 +112,13 @@ def test_labels_are_looked_up_before_communes_meet_profiles(communes, one_profil
     assert "Hub majeur" in per_row and "Hub majeur" not in per_pair
 
 
+def test_only_the_best_communes_of_a_unit_are_gathered(communes, one_profile):
+    table, found = profiles._communes(communes).filter("unit < 8").toArrow(), profiles._wishes(one_profile, "profile_id")
+    best = profiles._best_of_unit(3)(found.withColumnRenamed("profile_id", "content").limit(1).toArrow(), table)
+    assert best.num_rows == 3
+    assert best["n_passing"].to_pylist() == [200, 0, 0]
+
+
 def test_completeness_names_the_emptiest_column(spark):
     table = spark.createDataFrame([(None, None, 1), ("a", None, None), ("b", "c", None)], "x string, y string, z int")
     rules = [quality.Rule("r", "completeness", ("x", "y", "z")), quality.Rule("r", "completeness", ("x",)), quality.Rule("r", "odd")]
