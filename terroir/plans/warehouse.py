@@ -86,8 +86,10 @@ class Warehouse:
         row per landed file with its size and SHA-256.  A file landed before
         that has no rows any more is replaced by one with a header only.
         """
-        rows = raw.join(keys.select(F.col("year").cast("string").alias("year"), "departement").distinct(),
-                        ["year", "departement"], "left_semi")
+        landed = keys.select(F.col("year").cast("string").alias("year"), "departement").distinct().collect()
+        # years times departments at most, so the raw rows need no shuffle to meet them
+        listed = F.broadcast(self.spark.createDataFrame(landed, "year string, departement string"))
+        rows = raw.join(listed, ["year", "departement"], "left_semi")
         target = self.path("bronze", "dvf")
         (rows.hint("rebalance", "year", "departement").write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
@@ -95,7 +97,6 @@ class Warehouse:
          .option("header", True).option("compression", "gzip").option("quote", '"').option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(target))
-        landed = keys.select(F.col("year").cast("string").alias("year"), "departement").distinct().collect()
         if not landed:
             return 0
         contents = _contents(rows).collect()

@@ -1,6 +1,7 @@
 """Physical plans: queries stay in JVM expressions, and whole-table stages keep partial aggregation."""
 
 import contextlib
+import datetime as dt
 import io
 import os
 
@@ -53,3 +54,20 @@ def test_cleaning_filter_reaches_the_scan(spark, sf):
 
     df = clean_sales(SourceTables(spark, sf).read("property_mutations"))
     assert "PushedFilters: [IsNotNull(nature_mutation), EqualTo(nature_mutation,Vente)" in plan_text(df)
+
+
+def test_landing_sales_does_not_shuffle_them_to_find_the_listed_files(spark, sf, tmp_path, monkeypatch):
+    from terroir.plans import warehouse
+    from terroir.sources.tables import SourceTables
+
+    contents, landed = warehouse._contents, []
+    monkeypatch.setattr(warehouse, "_contents", lambda rows: landed.append(rows) or contents(rows))
+    raw = SourceTables(spark, sf).read("property_mutations")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent by their size
+    try:
+        keys = raw.filter("year = '2024' and departement in ('13', '75')").select("year", "departement")
+        assert warehouse.Warehouse(spark, str(tmp_path)).land_sales(raw, keys, dt.datetime(2025, 1, 1)) == 2
+        assert "Exchange hashpartitioning" not in landed[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
