@@ -162,6 +162,23 @@ def test_grid_nearest_station_equals_exhaustive_search(spark):
     assert got == _brute_nearest(points, stations)
 
 
+def test_nearest_station_meets_few_of_many_stations(spark, monkeypatch):
+    rng = random.Random(8)
+    place = lambda: (46 + rng.random() * 0.2, 2 + rng.random() * 0.25)
+    st = spark.createDataFrame([(f"S{i:03}", f"Gare {i}", *place()) for i in range(600)],
+                               "code_uic string, nom_gare string, latitude double, longitude double")
+    pts = spark.createDataFrame([(f"P{i}", *place()) for i in range(40)], "code_commune string, clat double, clon double")
+    met, distance = spark.sparkContext.accumulator(0), transport.distance_km
+
+    def count(lat):
+        met.add(lat is not None)
+        return 0.0
+
+    monkeypatch.setattr(transport, "distance_km", lambda *at: distance(*at) + F.udf(count, "double")("glat"))
+    assert transport.nearest_station(pts, st).filter("d < 5").count() == 40
+    assert 40 <= met.value < 40 * 600 / 4
+
+
 def test_nearest_station_tie_goes_to_smaller_code(spark):
     st = spark.createDataFrame([("B", "n", 45.0, 1.0), ("A", "n", 45.0, -1.0)],
                                "code_uic string, nom_gare string, latitude double, longitude double")
